@@ -348,7 +348,7 @@ def write_quotes_table(history_with_delivery: DataFrame, table: str) -> DataFram
     merge can tell whether a delivered bar is newer than the stored one.
     """
     out = history_with_delivery.withColumn("mes", F.trunc("Data", "month"))
-    overwrite_replace_schema(out, table, partition_by=["mes"])
+    overwrite_replace_schema(out, table, partition_by=["mes"], dynamic_partitions=True)
     return out.sparkSession.table(table)
 
 
@@ -365,6 +365,10 @@ def merge_quotes(spark: SparkSession, table: str, delivery: DataFrame, profiles:
     from lagoa.session import checkpoint_dir
 
     checkpoint_dir(spark)
+    if not spark.catalog.tableExists(table):
+        first = quotes_full_history(delivery, profiles, zone, keep_delivery=True).checkpoint()
+        write_quotes_table(first, table)
+        return first.count()
     stored = spark.table(table)
     fresh = quote_values(latest_per_key(delivery, ["symbol", "date"], ["ingested_at"]), zone)
     touched = fresh.select("Ticker").distinct()
@@ -384,7 +388,7 @@ def merge_quotes(spark: SparkSession, table: str, delivery: DataFrame, profiles:
     new_rows = join_semi(recomputed, months_touched, "mes", "mes")
     rewrite = keep.unionByName(new_rows).checkpoint()
     n = rewrite.count()
-    rewrite.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    rewrite.write.insertInto(table, overwrite=True)
     return n
 
 
@@ -757,3 +761,5 @@ SELECT * FROM latest WHERE {_LOCAL_DATE.format(c='date')} > (SELECT d FROM cutof
 """
 
 PARSE_LOCALE_NUMBERS_SQL = LISTING_TYPED_SQL
+
+TO_UTC_INSTANT_SQL = "SELECT symbol, date, timezone('UTC', timezone('America/Sao_Paulo', date)) AS instante_utc FROM cotacoes"

@@ -17,9 +17,18 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def overwrite_replace_schema(df: DataFrame, table: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Replace a table's rows and schema."""
+def overwrite_replace_schema(
+    df: DataFrame, table: str, fmt: str = "parquet", partition_by=None, dynamic_partitions: bool = False
+) -> None:
+    """Replace a table's rows and schema.
+
+    With ``dynamic_partitions`` the table is created so that a later
+    ``insertInto(..., overwrite=True)`` replaces only the partitions present
+    in the new rows (the mode is stored as a table option).
+    """
     writer = df.write.format(fmt).mode("overwrite")
+    if dynamic_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt != "parquet":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
