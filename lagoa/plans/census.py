@@ -539,9 +539,3 @@ def csv_extract_job(spark: SparkSession, data_dir: str, out: str | None = None)
     csv_io.csv_extract(municipality_tracts(_tracts(spark, data_dir)), path, single_file=True)
     return csv_io.csv_scan(spark, path)
 
-
-CSV_EXTRACT_SQL = """
-SELECT CD_SETOR, SITUACAO, NM_UF, CD_MUN, NM_MUN, NM_DIST, NM_SUBDIST, NM_BAIRRO, NM_FCU, NM_AGLOM,
-       CAST(AREA_KM2 AS VARCHAR) AS AREA_KM2, v0001, v0002, v0003, v0004, v0005, v0006, v0007
-FROM setores_censitarios WHERE NM_MUN = 'Águas Claras do Sertão'
-"""
