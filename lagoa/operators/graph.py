@@ -6,13 +6,17 @@ pairs of a group, which grows quadratically with a hot key, every key value
 acts as a hub: each round takes the smallest label among the rows of every
 key value (a grouped ``min``, combined map-side) and gives it back to those
 rows (a join, whose skewed partitions adaptive execution splits).  Labels only
-decrease, and the loop stops when a round changes nothing; each round's
-labels are checkpointed to the cluster's shared checkpoint folder so lineage
-stays short and a lost executor only recomputes one round.
+decrease, and the loop stops when a round changes nothing.  Each round's
+labels are written as Parquet to the cluster's shared checkpoint folder and
+read back, alternating between two folders: lineage and size estimates start
+fresh every round, a lost executor only recomputes one round, and disk use
+stays at two copies of the labels.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,11 +38,17 @@ def connected_components(
     component's row count.  ``keys`` lists the link keys as column lists; a key
     whose columns are all NULL links nothing."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    base = posixpath.join(checkpoint_dir(spark), f"componentes-{uuid.uuid4().hex}")
+
+    def materialize(frame: DataFrame, slot: int) -> DataFrame:
+        path = posixpath.join(base, str(slot % 2))
+        frame.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     key_cols = sorted({c for key in keys for c in key})
     label = "_label"
-    state = df.select(id_col, *key_cols).withColumn(label, F.col(id_col)).checkpoint()
-    for _ in range(max_rounds):
+    state = materialize(df.select(id_col, *key_cols).withColumn(label, F.col(id_col)), 0)
+    for round_no in range(1, max_rounds + 1):
         current = state
         candidates = [F.col(label)]
         for i, key in enumerate(keys):
@@ -53,7 +63,7 @@ def connected_components(
             current = current.join(best, cond & has_key, "left").drop(*[f"_k{i}_{c}" for c in key])
             candidates.append(F.col(f"_m{i}"))
         updated = current.withColumn("_new", F.least(*candidates)).withColumn("_changed", F.col("_new") < F.col(label))
-        updated = updated.select(id_col, *key_cols, F.col("_new").alias(label), "_changed").checkpoint()
+        updated = materialize(updated.select(id_col, *key_cols, F.col("_new").alias(label), "_changed"), round_no)
         state = updated.drop("_changed")
         if updated.filter("_changed").isEmpty():
             break

@@ -10,6 +10,9 @@ import math
 import os
 from collections import Counter
 
+import contextlib
+import io
+
 import duckdb
 
 
@@ -67,3 +70,11 @@ def assert_same(df, con, sql: str):
         missing = list((ce - cg).elements())[:5]
         extra = list((cg - ce).elements())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
