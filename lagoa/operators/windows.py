@@ -61,3 +61,31 @@ def change_runs(
         .withColumn(current_col, nxt.isNull())
         .drop("_start")
     )
+
+
+def previous_value_chunked(
+    df: DataFrame, key: str, order: str, column: str, alias: str, chunk_col: str
+) -> DataFrame:
+    """:func:`previous_value` that stays balanced when one key holds a large
+    share of the rows.
+
+    ``chunk_col`` must be a coarse bucket that grows with ``order`` (such as a
+    block of days of a timestamp).  The lag runs within (key, chunk), so no
+    window partition is larger than one key's chunk.  The first row of each
+    chunk takes the last value of the key's previous chunk from a small table
+    with one row per (key, chunk), built by a grouped ``max_by`` (combined
+    map-side) and a lag over those rows.  The rows keep their (key, chunk)
+    partitioning throughout; only the small table moves.
+    """
+    w = Window.partitionBy(key, chunk_col).orderBy(order)
+    rows = df.withColumn(alias, F.lag(column, 1).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    last = rows.groupBy(key, chunk_col).agg(F.max_by(column, order).alias("_last"))
+    carry = last.select(key, chunk_col, F.lag("_last", 1).over(Window.partitionBy(key).orderBy(chunk_col)).alias("_carry"))
+    carry = carry.withColumnsRenamed({key: "_ck", chunk_col: "_cc"})
+    # Null-safe keys keep Catalyst from adding NOT NULL filters to this side
+    # only, so both branches plan the same shuffle and Spark reuses it.
+    cond = rows[key].eqNullSafe(carry["_ck"]) & rows[chunk_col].eqNullSafe(carry["_cc"])
+    joined = rows.join(carry, cond, "left").drop("_ck", "_cc")
+    return joined.withColumn(alias, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(alias))).drop(
+        "_first", "_carry"
+    )

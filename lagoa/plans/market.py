@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.dates import SAO_PAULO, local_date
@@ -39,7 +39,7 @@ from lagoa.operators import aggregates
 from lagoa.operators.dedup import latest_per_key
 from lagoa.operators.filters import filter_in, filter_suffix
 from lagoa.operators.joins import join_left_using, join_semi
-from lagoa.operators.windows import change_runs, percent_change, top_k_per_group
+from lagoa.operators.windows import change_runs, percent_change, previous_value_chunked, top_k_per_group
 from lagoa.sources.documents import profile_rows
 from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, read_table
 
@@ -144,11 +144,22 @@ def ticker_sector_history(profiles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bars
 
 
+# Bars are grouped into blocks of 32 days of their instant: the per-symbol
+# steps run per (symbol, block), so no task holds more than one symbol-block.
+BLOCK = "_bloco"
+_BLOCK_MICROS = 32 * 86_400_000_000
+
+
+def time_block(c: str) -> F.Column:
+    return F.floor(F.unix_micros(F.col(c)) / F.lit(_BLOCK_MICROS))
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, instant): the latest delivery wins and exact
-    repeats collapse.  The bars are hash-partitioned by symbol first, so later
-    per-symbol steps reuse this partitioning instead of shuffling again."""
-    return latest_per_key(bars.repartition("symbol"), ["symbol", "date"], ["ingested_at"])
+    repeats collapse.  Bars are hash-partitioned once by (symbol, block); the
+    de-duplication and the later per-symbol steps reuse that partitioning."""
+    blocked = bars.withColumn(BLOCK, time_block("date")).repartition("symbol", BLOCK)
+    return latest_per_key(blocked, ["symbol", BLOCK, "date"], ["ingested_at"])
 
 
 def bar_problem() -> F.Column:
@@ -189,15 +200,15 @@ def quote_values(bars: DataFrame, zone: str | None = SAO_PAULO) -> DataFrame:
         round_half_up("adjclose").alias("FechamentoAjustado"),
         round_half_up(F.coalesce(F.col("dividends"), F.lit(0.0))).alias("Dividendos"),
         F.col("ingested_at").alias("entregue_em"),
+        *([F.col(BLOCK)] if BLOCK in bars.columns else []),
     )
 
 
 def with_previous_close(quotes: DataFrame) -> DataFrame:
     """Previous close of the symbol (previous row by instant) and the change."""
-    w = Window.partitionBy("Ticker").orderBy("instante")
-    return quotes.withColumn("Fechamento_Anterior", F.lag("Fechamento", 1).over(w)).withColumn(
-        "Fechamento_Variacao", percent_change("Fechamento", "Fechamento_Anterior")
-    )
+    blocked = quotes if BLOCK in quotes.columns else quotes.withColumn(BLOCK, time_block("instante"))
+    prev = previous_value_chunked(blocked, "Ticker", "instante", "Fechamento", "Fechamento_Anterior", BLOCK)
+    return prev.withColumn("Fechamento_Variacao", percent_change("Fechamento", "Fechamento_Anterior")).drop(BLOCK)
 
 
 def enrich(bars: DataFrame, sectors: DataFrame, zone: str | None = SAO_PAULO, as_of: dt.date | None = None, days: int = DAYS) -> DataFrame:
@@ -374,8 +385,8 @@ def merge_quotes(spark: SparkSession, table: str, delivery: DataFrame, profiles:
     touched = fresh.select("Ticker").distinct()
     stored_touched = join_semi(stored, touched, "Ticker", "Ticker")
     base_cols = [c for c in fresh.columns]
-    candidates = stored_touched.select(*base_cols).unionByName(fresh)
-    winners = latest_per_key(candidates.repartition("Ticker"), ["Ticker", "instante"], ["entregue_em"])
+    candidates = stored_touched.select(*base_cols).unionByName(fresh).withColumn(BLOCK, time_block("instante"))
+    winners = latest_per_key(candidates.repartition("Ticker", BLOCK), ["Ticker", BLOCK, "instante"], ["entregue_em"])
     recomputed = join_left_using(with_previous_close(winners), ticker_sectors(profiles), "Ticker")
     recomputed = recomputed.withColumn("mes", F.trunc("Data", "month")).select(*stored.columns)
     old = stored_touched.select(*stored.columns)
@@ -492,7 +503,7 @@ def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest = latest_bars(chosen)
     d = local_date("date")
-    return latest.filter((d > F.date_sub(F.lit(as_of), DAYS)) & (d <= F.lit(as_of)))
+    return latest.filter((d > F.date_sub(F.lit(as_of), DAYS)) & (d <= F.lit(as_of))).select(*BAR_COLUMNS)
 
 
 def append_suffix_job(spark: SparkSession, data_dir: str) -> DataFrame:

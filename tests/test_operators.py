@@ -117,3 +117,22 @@ def test_top_k_per_group_plans_a_partial_limit(spark):
     out = top_k_per_group(df, ["g"], [F.col("v").desc()], 2, "pos")
     assert sorted((r.g, r.v) for r in out.collect()) == [(0, 96), (0, 99), (1, 94), (1, 97), (2, 95), (2, 98)]
     assert "WindowGroupLimit" in plan_text(out)
+
+
+def test_chunked_previous_value_matches_plain_lag(spark):
+    from lagoa.operators.windows import previous_value_chunked
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(2000):
+        key = "hot" if i % 3 else f"k{i % 17}"
+        value = None if rng.random() < 0.05 else rng.random()
+        rows.append((key, i, value))
+    df = spark.createDataFrame(rows, "k string, o int, v double").withColumn("chunk", F.floor(F.col("o") / 97))
+    got = {(r.k, r.o): r.p for r in previous_value_chunked(df, "k", "o", "v", "p", "chunk").collect()}
+    last = {}
+    expected = {}
+    for k, o, v in sorted(rows, key=lambda t: (t[0], t[1])):
+        expected[(k, o)] = last.get(k)
+        last[k] = v
+    assert got == expected
