@@ -30,7 +30,7 @@ from lagoa.operators import aggregates
 from lagoa.operators.dedup import one_row_per_key
 from lagoa.operators.filters import filter_equals
 from lagoa.operators.ordering import sort_descending
-from lagoa.session import output_dir
+from lagoa.session import checkpoint_dir, output_dir
 from lagoa.sources import csv as csv_io
 from lagoa.sources.tables import overwrite_replace_schema, read_table
 
@@ -177,7 +177,10 @@ def census_typed_load(
 ) -> DataFrame:
     """Write the typed, de-duplicated tract table (replacing it) and the
     quarantine of malformed rows with their reason; return the typed table."""
-    checked = census_typed(tracts)
+    checkpoint_dir(spark)
+    # Computed once and saved to the shared checkpoint folder: both tables
+    # read it instead of repeating the scan and the de-duplication shuffle.
+    checked = census_typed(tracts).checkpoint()
     good = checked.filter(F.col("_motivo").isNull()).drop("_motivo", *[f"_raw_{m}" for m in MEASURES])
     bad = checked.filter(F.col("_motivo").isNotNull()).select(
         "CD_SETOR", *[F.col(f"_raw_{m}").alias(m) for m in MEASURES], F.col("_motivo").alias("motivo")

@@ -169,9 +169,15 @@ def bar_problem() -> F.Column:
     ).when(F.col("high").isNotNull() & F.col("low").isNotNull() & (F.col("high") < F.col("low")), F.lit("maxima_menor_que_minima"))
 
 
-def bars_clean(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)`` over the latest delivery of every bar."""
+def bars_clean(bars: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` over the latest delivery of every bar.
+
+    With ``materialize`` the kept bars are saved once to the shared checkpoint
+    folder, so writing both outputs does not repeat the scan and shuffle.
+    """
     kept = latest_per_key(bars, ["symbol", "date"], ["ingested_at"]).withColumn("motivo", bar_problem())
+    if materialize:
+        kept = kept.checkpoint()
     valid = kept.filter(F.col("motivo").isNull()).select(*BAR_COLUMNS)
     quarantine = kept.filter(F.col("motivo").isNotNull())
     return valid, quarantine
@@ -440,7 +446,10 @@ def ticker_sector_history_job(spark: SparkSession, data_dir: str, table: str = "
 
 
 def bars_clean_job(spark: SparkSession, data_dir: str, quarantine_table: str = "cotacoes_quarentena") -> DataFrame:
-    valid, quarantine = bars_clean(read_table(spark, data_dir, BARS))
+    from lagoa.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    valid, quarantine = bars_clean(read_table(spark, data_dir, BARS), materialize=True)
     overwrite_replace_schema(quarantine, quarantine_table)
     return valid
 
