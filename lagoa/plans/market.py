@@ -783,3 +783,41 @@ SELECT * FROM latest WHERE {_LOCAL_DATE.format(c='date')} > (SELECT d FROM cutof
 PARSE_LOCALE_NUMBERS_SQL = LISTING_TYPED_SQL
 
 TO_UTC_INSTANT_SQL = "SELECT symbol, date, timezone('UTC', timezone('America/Sao_Paulo', date)) AS instante_utc FROM cotacoes"
+
+
+def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFrame) -> DataFrame:
+    """Merge new profile fetches into the sector history table.
+
+    For the symbols the fetches mention, the stored versions (one row per run)
+    and the new fetches are ordered together and collapsed again, so a fetch
+    with the current pair extends the current version and a fetch with another
+    pair closes it and opens a new one.  Other symbols' rows are kept as they
+    are.  New fetches are expected to be later than the merged ones.  The
+    result is saved to the shared checkpoint folder before the table is
+    replaced, since the table is also an input.
+    """
+    from lagoa.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    entries = profile_entries(new_profiles).select("Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id")
+    if not spark.catalog.tableExists(table):
+        overwrite_replace_schema(ticker_sector_history(new_profiles), table)
+        return spark.table(table)
+    stored = spark.table(table)
+    touched = entries.select("Ticker").distinct()
+    kept = stored.join(touched, "Ticker", "left_anti")
+    starts = join_semi(stored, touched, "Ticker", "Ticker").select(
+        "Ticker", "sectorDisp", "industryDisp", F.col("valido_de").alias("fetched_at"), F.lit(None).cast("bigint").alias("fetch_id")
+    )
+    runs = change_runs(
+        starts.unionByName(entries),
+        "Ticker",
+        ["fetched_at", "fetch_id"],
+        ["sectorDisp", "industryDisp"],
+        "valido_de",
+        "valido_ate",
+        "atual",
+    ).select(*stored.columns)
+    merged = kept.unionByName(runs).checkpoint()
+    overwrite_replace_schema(merged, table)
+    return spark.table(table)

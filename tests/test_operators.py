@@ -136,3 +136,33 @@ def test_chunked_previous_value_matches_plain_lag(spark):
         expected[(k, o)] = last.get(k)
         last[k] = v
     assert got == expected
+
+
+def test_sector_history_merge_equals_full_rebuild(spark):
+    import datetime as dt
+    import json
+
+    from lagoa.plans import market
+
+    def fetch(i, day, doc):
+        return (i, dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc), json.dumps(doc))
+
+    # Made-up provider documents for the test.
+    early = [
+        fetch(1, 1, {"A3.SA": {"sectorDisp": "Energy", "industryDisp": "Oil"}, "B3.SA": "not found"}),
+        fetch(2, 2, {"A3.SA": {"sectorDisp": "Energy", "industryDisp": "Oil"}, "C3.SA": {}}),
+    ]
+    late = [
+        fetch(3, 5, {"A3.SA": {"sectorDisp": "Utilities", "industryDisp": "Oil"}, "B3.SA": {"sectorDisp": "Tech"}}),
+        fetch(4, 6, {"A3.SA": {"sectorDisp": "Utilities", "industryDisp": "Oil"}, "D3.SA": {"sectorDisp": None}}),
+    ]
+    schema = "fetch_id bigint, fetched_at timestamp, payload string"
+    table = "historico_setores_teste"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    market.merge_sector_history(spark, table, spark.createDataFrame(early, schema))
+    merged = market.merge_sector_history(spark, table, spark.createDataFrame(late, schema))
+    full = market.ticker_sector_history(spark.createDataFrame(early + late, schema))
+    def key(r):
+        return (r.Ticker, r.valido_de)
+
+    assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
