@@ -30,6 +30,8 @@ from lagoa.sources.tables import overwrite_replace_schema, read_table
 
 # ---------------------------------------------------------------- transforms
 
+IDSK_BLOCK = 1_000_000
+
 
 def product_category_join(produto: DataFrame, categoria: DataFrame) -> DataFrame:
     """Every product row with its category: produto, custo_medio,
@@ -145,7 +147,10 @@ def products_above_category_average(produto: DataFrame) -> DataFrame:
 def product_price_changes(produto: DataFrame) -> DataFrame:
     """Per product version, the previous version's price and the exact percent
     change (decimal arithmetic, rounded half away from zero, as a double)."""
-    prev = windows.previous_value(produto, "IDPRODUTO", ["IDSK"], "VALOR_UNITARIO", "valor_anterior")
+    # Versions are chunked by blocks of IDSK, so a product with very many
+    # versions is spread over several window partitions.
+    blocked = produto.withColumn("_bloco", F.floor(F.col("IDSK") / F.lit(IDSK_BLOCK)))
+    prev = windows.previous_value_chunked(blocked, "IDPRODUTO", "IDSK", "VALOR_UNITARIO", "valor_anterior", "_bloco")
     change = F.when(
         F.col("valor_anterior") != 0,
         F.round((F.col("VALOR_UNITARIO") - F.col("valor_anterior")) / F.col("valor_anterior") * F.lit(100), 2),
