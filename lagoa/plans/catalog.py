@@ -360,7 +360,7 @@ def align_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("pos", "produto", "categoria")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the tables registered as views under their own names.
 
 PRODUCT_CATEGORY_JOIN_SQL = """

@@ -423,7 +423,7 @@ def cast_round_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_round_columns(tracts).select("CD_SETOR", *CAST_ROUND_MAPPING.values())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 _DIGITS = "regexp_full_match(coalesce({c}, ''), '[0-9]+')"
 _RES = f"CASE WHEN {_DIGITS.format(c='v0001')} THEN CAST(v0001 AS BIGINT) END"

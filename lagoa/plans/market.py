@@ -49,7 +49,7 @@ PROFILES = "perfis_ativos"
 SUFFIX = ".SA"
 ORDINARY = "3"
 DAYS = 30
-# The short watchlist defined (and left unused) by the original market notebook.
+# Default watchlist: three large ordinary shares; pass your own list.
 WATCHLIST = ("PETR3.SA", "VALE3.SA", "TAEE3.SA")
 
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "adjclose", "dividends", "ingested_at"]
@@ -575,7 +575,7 @@ def join_left_using_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_left_using(bars.select(F.col("symbol").alias("Ticker"), "date"), ticker_sectors(profiles), "Ticker")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the tables registered as views under their own names.
 # Rounding goes through the shortest decimal text of the double, as Spark does.
 
