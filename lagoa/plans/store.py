@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.dates import parse_day_month_year
 from lagoa.functions.numbers import parse_integer, parse_mixed_decimal
+from lagoa.operators.aggregates import exact_mean
 from lagoa.operators.dedup import one_row_per_key
 from lagoa.sources.tables import read_table
 
@@ -72,3 +73,26 @@ SELECT id_compra,
        CASE WHEN fg IN ('sim', 's') THEN true WHEN fg IN ('não', 'n') THEN false END AS frete_gratis
 FROM t
 """
+
+
+def purchases_by_state_month(purchases: DataFrame) -> DataFrame:
+    """Orders, revenue and mean ticket per state and month of purchase, over
+    the typed purchases (orders without a readable date or state count under
+    NULL).  One grouped aggregate, combined map-side."""
+    typed = purchases_typed(purchases)
+    return typed.groupBy("estado", F.trunc("data_compra", "month").alias("mes")).agg(
+        F.count(F.lit(1)).alias("pedidos"),
+        F.sum("valor").alias("receita"),
+        exact_mean("valor").alias("ticket_medio"),
+    )
+
+
+def purchases_by_state_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases_by_state_month(read_table(spark, data_dir, PURCHASES))
+
+
+PURCHASES_BY_STATE_MONTH_SQL = f"""
+SELECT estado, CAST(date_trunc('month', data_compra) AS DATE) AS mes, count(*) AS pedidos,
+       sum(valor) AS receita, CAST(avg(valor) AS DOUBLE) AS ticket_medio
+FROM ({PURCHASES_TYPED_SQL}) GROUP BY ALL
+"""
