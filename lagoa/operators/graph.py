@@ -1,29 +1,68 @@
-"""Connected components of rows linked by shared key values.
+"""Connected components at scale.
 
-Rows are linked when they agree on any one of several keys (each key may have
-several columns, compared with NULL equal to NULL).  Instead of emitting the
-pairs of a group, which grows quadratically with a hot key, every key value
-acts as a hub: each round takes the smallest label among the rows of every
-key value (a grouped ``min``, combined map-side) and gives it back to those
-rows (a join, whose skewed partitions adaptive execution splits).  Labels only
-decrease, and the loop stops when a round changes nothing.  Each round's
-labels are written as Parquet to the cluster's shared checkpoint folder and
-read back, alternating between two folders: lineage and size estimates start
-fresh every round, a lost executor only recomputes one round, and disk use
-stays at two copies of the labels.
+Edges are contracted by alternating star steps: the large-star step links every
+neighbour above a node to the smallest node it knows, the small-star step does
+the same for the neighbours below.  Each step is a grouped ``min`` (combined
+map-side) and a join (whose skewed partitions adaptive execution splits), so a
+hub with very many neighbours never has to fit in one task, and long chains
+shrink by a constant factor per round instead of one hop.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagoa.session import checkpoint_dir
+from lagoa.storage import discard, save, work_folder
+
+
+def _linked_to_smallest(arcs: DataFrame) -> DataFrame:
+    """``arcs`` (at, other) with ``m``, the smallest node among ``at`` and its others."""
+    smallest = arcs.groupBy("at").agg(F.min("other").alias("m")).select(F.col("at").alias("hub"), F.least("at", "m").alias("m"))
+    return arcs.join(smallest, F.col("at") == F.col("hub"))
+
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("hi").alias("at"), F.col("lo").alias("other")).unionByName(
+        edges.select(F.col("lo").alias("at"), F.col("hi").alias("other"))
+    )
+    large = _linked_to_smallest(both).filter("other > at").select(F.col("other").alias("at"), F.col("m").alias("other")).distinct()
+    small = _linked_to_smallest(large)
+    return (
+        small.select(F.explode(F.array("at", "other")).alias("hi"), F.col("m").alias("lo")).filter("hi > lo").distinct()
+    )
+
+
+def edge_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """``node``, ``component`` for every node on an edge: the component's id is
+    its smallest node.  Edges may repeat and point either way; an edge with a
+    NULL end, or from a node to itself, links nothing.
+
+    The loop ends when a round leaves the edges as they were, which is when each
+    node points straight at its component's smallest node.
+    """
+    spark = edges.sparkSession
+    folder = work_folder(spark, "components")
+    state = save(
+        edges.filter(F.col(source) != F.col(target))
+        .select(F.greatest(source, target).alias("hi"), F.least(source, target).alias("lo"))
+        .distinct(),
+        folder,
+        "0",
+    )
+    before, number = None, 0
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if mark == before or not mark[0]:
+            return state.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+                state.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+            )
+        before, number = mark, number + 1
+        state = save(_star_round(state), folder, str(number))
+        discard(spark, folder, str(number - 1))
 
 
 def connected_components(
@@ -32,42 +71,23 @@ def connected_components(
     keys: Sequence[Sequence[str]],
     component_col: str = "cluster_id",
     size_col: str = "tamanho",
-    max_rounds: int = 200,
 ) -> DataFrame:
     """One row per input row: its id, the smallest id of its component and the
-    component's row count.  ``keys`` lists the link keys as column lists; a key
-    whose columns are all NULL links nothing."""
-    spark = df.sparkSession
-    base = posixpath.join(checkpoint_dir(spark), f"componentes-{uuid.uuid4().hex}")
+    component's row count.  Rows are linked when they agree on any one of
+    ``keys`` (each a list of columns, NULL equal to NULL); a key whose columns
+    are all NULL links nothing.
 
-    def materialize(frame: DataFrame, slot: int) -> DataFrame:
-        path = posixpath.join(base, str(slot % 2))
-        frame.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    key_cols = sorted({c for key in keys for c in key})
-    label = "_label"
-    state = materialize(df.select(id_col, *key_cols).withColumn(label, F.col(id_col)), 0)
-    for round_no in range(1, max_rounds + 1):
-        current = state
-        candidates = [F.col(label)]
-        for i, key in enumerate(keys):
-            has_key = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in key])
-            best = (
-                state.filter(has_key)
-                .groupBy(*key)
-                .agg(F.min(label).alias(f"_m{i}"))
-                .select(*[F.col(c).alias(f"_k{i}_{c}") for c in key], f"_m{i}")
-            )
-            cond = reduce(lambda a, b: a & b, [current[c].eqNullSafe(best[f"_k{i}_{c}"]) for c in key])
-            current = current.join(best, cond & has_key, "left").drop(*[f"_k{i}_{c}" for c in key])
-            candidates.append(F.col(f"_m{i}"))
-        updated = current.withColumn("_new", F.least(*candidates)).withColumn("_changed", F.col("_new") < F.col(label))
-        updated = materialize(updated.select(id_col, *key_cols, F.col("_new").alias(label), "_changed"), round_no)
-        state = updated.drop("_changed")
-        if updated.filter("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = state.groupBy(label).agg(F.count(F.lit(1)).alias(size_col))
-    return state.join(sizes, label).select(id_col, F.col(label).alias(component_col), size_col)
+    Every key value is replaced by the smallest id that has it, so only pairs of
+    ids, one per row and key, enter the rounds.
+    """
+    links = []
+    for key in keys:
+        rows = df.filter(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in key])).select(id_col, *key)
+        first = rows.groupBy(*key).agg(F.min(id_col).alias("_first")).select(*[F.col(c).alias(f"_k_{c}") for c in key], "_first")
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(first[f"_k_{c}"]) for c in key])
+        links.append(rows.join(first, same).select(F.col(id_col).alias("_id"), "_first"))
+    found = edge_components(reduce(DataFrame.unionByName, links), "_id", "_first")
+    labelled = df.select(id_col).join(found, F.col(id_col) == F.col("node"), "left")
+    labelled = labelled.select(id_col, F.coalesce("component", id_col).alias(component_col))
+    sizes = labelled.groupBy(component_col).agg(F.count(F.lit(1)).alias(size_col))
+    return labelled.join(sizes, component_col).select(id_col, component_col, size_col)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lagoa.storage import save, work_folder
+
 
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str, columns: Sequence | None = None) -> DataFrame:
     """Inner equi-join; NULL keys match nothing; duplicates are kept."""
@@ -60,29 +62,24 @@ def join_anti(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
 
 
 def row_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
-    """Number rows 0, 1, ... in a unique total order, without a one-partition window.
+    """Number rows 0, 1, ... in a total order, without a one-partition window.
 
-    Rows are range-partitioned and sorted on the order, so Spark's
-    partition-prefixed monotonically increasing id is already in order.  Each
-    partition's row count (one row per partition, a table bounded by the
-    partition count) gives its starting offset, which is broadcast back.
+    The rows are range-partitioned, sorted and saved once, each with its
+    partition and its place there.  Partition sizes (one row per partition) and
+    the rows are then read from that one copy, so both see the same partitions.
     """
-    low_bits = (1 << 33) - 1
+    place = F.monotonically_increasing_id()
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(low_bits)))
+        .select("*", F.shiftright(place, 33).alias("_part"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"))
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    saved = save(ranged, work_folder(df.sparkSession, "positions"), "rows")
+    sizes = saved.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_local") + F.col("_offset"))
-        .drop("_mid", "_part", "_local", "_offset")
-    )
+    numbered = saved.join(offsets, "_part").withColumn(name, F.col("_local") + F.col("_offset"))
+    return numbered.drop("_part", "_local", "_offset")
 
 
 def align_by_position(
