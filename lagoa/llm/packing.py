@@ -11,19 +11,21 @@ length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from lagoa.llm.flat import slices
 from lagoa.storage import save, work_folder
 
 CAPACITY = 1024
@@ -31,35 +33,53 @@ END_OF_TEXT = 2
 #: Nodes that the search for one filling visits before it takes the best so far.
 SEARCH_NODES = 20_000
 #: Words whose tokens a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+#: Text whose pieces are passed on at once.
+_SLICE = 1 << 21
 
 #: The words into which this family of byte-level tokenizers splits a text before it merges bytes.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes that stand for themselves in such a tokenizer's vocabulary; the others follow from code point 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+def _merge_ranks(tokenizer: str) -> tiktoken.Encoding:
+    """The tokenizer's vocabulary, in which a pair of tokens merges the earlier the
+    smaller the id of what it makes."""
+    definition = json.loads(tokenizer)
+    special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+    order = _PRINTED + [b for b in range(256) if b not in _PRINTED]
+    byte = {chr(b if i < len(_PRINTED) else 256 + i - len(_PRINTED)): b for i, b in enumerate(order)}
+    ranks = {bytes(map(byte.__getitem__, t)): i for t, i in definition["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(1)
 def text_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     """Token ids (little-endian unsigned 32-bit numbers) of a text by a
-    byte-level tokenizer's JSON definition.  Words never merge with each other, so
-    each distinct word is encoded once.  Texts with a special token's string are
-    encoded whole."""
-    encoder = Tokenizer.from_str(tokenizer)
-    special = [t.content for t in encoder.get_added_tokens_decoder().values()]
+    byte-level tokenizer's JSON definition.
+
+    No token crosses a single space between two words, so what follows each space
+    is encoded once and remembered.  Texts with other white space beside a space,
+    or with a special token's string, are encoded whole."""
+    encoding = _merge_ranks(tokenizer)
+    ordinary, special = encoding.encode_ordinary, encoding.special_tokens_set
     known: dict[str, bytes] = {}
 
-    def ids(text: str) -> np.ndarray:
-        return np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4")
+    def ids(text: str) -> bytes:
+        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(text: str) -> np.ndarray:
-        if any(s in text for s in special):
-            return ids(text)
-        words = _WORDS.findall(text)
-        for word in set(words).difference(known):
-            known[word] = ids(word).tobytes()
-        out = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        first, *words = text.split(" ")
         if len(known) > CACHED_WORDS:
             known.clear()
-        return out
+        if first[-1:].isspace() or any(s in text for s in special):
+            return np.frombuffer(ids(text), "<u4")
+        for word in set(words).difference(known):
+            if not word or word[0].isspace() or word[-1].isspace():
+                return np.frombuffer(ids(text), "<u4")
+            known[word] = array("I", ordinary(" " + word)).tobytes()
+        return np.frombuffer(b"".join([ids(first), *map(known.__getitem__, words)]), "<u4")
 
     return encode
 
@@ -80,7 +100,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, close = text_encoder(tokenizer), np.array([end], "<u4")
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole, "text", _SLICE)):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.concatenate([encode(text.as_py() or ""), close])
