@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from lagoa.llm.flat import flat_bytes, slices
 
 TILE_WORDS = 5
 MIN_COVERAGE = 0.8
-#: Benchmark text that is sent to the tasks at once.
-BLOCK_BYTES = 32 << 20
+#: Characters of benchmark text that are sent to the tasks at once.
+BLOCK_CHARS = 16 << 20
 _SLICE = 1 << 18
 _FILTER_BITS = 22
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -96,8 +97,8 @@ class BenchmarkBlock:
     """Seeds of some benchmark items, sorted by hash, with a bitmap that most
     words of a document never pass."""
 
-    def __init__(self, ids: np.ndarray, texts: list[bytes], tile_words: int):
-        data, offsets = flat_bytes(pa.array(texts, pa.binary()))
+    def __init__(self, ids: np.ndarray, texts: list[str], tile_words: int):
+        data, offsets = flat_bytes(pc.utf8_lower(pa.array(texts, pa.string())))
         run, row, place, self.words = seeds(data, offsets, tile_words)
         order = np.argsort(run, kind="stable")
         self.ids, self.tile_words = ids, tile_words
@@ -107,7 +108,7 @@ class BenchmarkBlock:
 
     def matches(self, column: pa.Array, min_coverage: float) -> dict[int, list[dict]]:
         """Items that the texts contain, by the text's number."""
-        run, row, place, _ = seeds(*flat_bytes(column), self.tile_words)
+        run, row, place, _ = seeds(*flat_bytes(pc.utf8_lower(column)), self.tile_words)
         hit = np.flatnonzero(self.bitmap[run >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.run, run[hit], side) for side in ("left", "right"))
         times = high - low
@@ -129,13 +130,13 @@ class BenchmarkBlock:
         return found
 
 
-def _blocks(benchmark: DataFrame, tile_words: int, block_bytes: int) -> Iterator[BenchmarkBlock]:
+def _blocks(benchmark: DataFrame, tile_words: int, block_chars: int) -> Iterator[BenchmarkBlock]:
     ids, texts, size = [], [], 0
-    for item in benchmark.select(F.col("item_id").cast("long"), F.lower("text").cast("binary")).dropna().toLocalIterator():
+    for item in benchmark.select(F.col("item_id").cast("long"), "text").dropna().toLocalIterator():
         ids.append(item[0])
-        texts.append(bytes(item[1]))
+        texts.append(item[1])
         size += len(item[1])
-        if size >= block_bytes:
+        if size >= block_chars:
             yield BenchmarkBlock(np.array(ids), texts, tile_words)
             ids, texts, size = [], [], 0
     if ids:
@@ -147,7 +148,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     tile_words: int = TILE_WORDS,
     min_coverage: float = MIN_COVERAGE,
-    block_bytes: int = BLOCK_BYTES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """``docs`` with ``matches``: the benchmark items (``item_id``, ``text``) that
     each text contains, with the words that tiles cover, the item's words and the
@@ -160,20 +161,20 @@ def find_benchmark_items(
     """
     docs = docs.drop("matches")
     out = docs.withColumn("matches", F.array().cast(MATCHES))
-    for block in _blocks(benchmark, tile_words, block_bytes):
+    for block in _blocks(benchmark, tile_words, block_chars):
 
         def run(batches: Iterator[pa.RecordBatch], block: BenchmarkBlock = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found, base = {}, 0
-                for piece in slices(batch, "_text", _SLICE):
-                    found |= {base + k: v for k, v in block.matches(piece.column("_text"), min_coverage).items()}
+                for piece in slices(batch, "text", _SLICE):
+                    found |= {base + k: v for k, v in block.matches(piece.column("text"), min_coverage).items()}
                     base += piece.num_rows
                 kind = batch.schema.field("matches").type
                 old = batch.column("matches")
                 new = pa.array([old[i].as_py() + found[i] if i in found else old[i].as_py() for i in range(len(old))], kind)
-                yield pa.record_batch([*batch.columns[:-2], new], names=[f"c{i}" for i in range(batch.num_columns - 1)])
+                yield pa.record_batch([*batch.columns[:-1], new], names=batch.schema.names)
 
-        out = out.withColumn("_text", F.lower("text").cast("binary")).mapInArrow(run, out.schema)
+        out = out.mapInArrow(run, out.schema)
     return out
 
 

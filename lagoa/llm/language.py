@@ -142,15 +142,14 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, min_confiden
     docs = docs.drop("lang_pred", "score", "lang_rejected")
     if model is None:
         return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("lang_rejected"))
-    asked = docs.withColumn("_text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")))
+    asked = docs.withColumn("_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(model.labels, dtype=object)
         for whole in batches:
-            for batch in slices(whole, "_text", _SLICE):
-                text = batch.column("_text")
-                known = np.asarray(text.is_valid())
-                chance = model.probabilities(*flat_bytes(text))
+            for batch in slices(whole, "text", _SLICE):
+                known = batch.column("_letter").to_numpy(zero_copy_only=False)
+                chance = model.probabilities(*flat_bytes(batch.column("text")))
                 best = chance.argmax(axis=1)
                 score = np.where(known, chance[np.arange(len(best)), best], 0.0)
                 found = [pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(score), pa.array(score < min_confidence)]

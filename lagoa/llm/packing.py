@@ -33,7 +33,7 @@ END_OF_TEXT = 2
 #: Nodes that the search for one filling visits before it takes the best so far.
 SEARCH_NODES = 20_000
 #: Words whose tokens a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 #: Text whose pieces are passed on at once.
 _SLICE = 1 << 21
 
@@ -93,25 +93,32 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id``, ``piece``, ``start`` (its
-    document's tokens before it), ``length`` and ``ids`` (little-endian unsigned
-    32-bit numbers).  Token ``end`` closes each document, so a null or empty text
+    document's tokens before it), ``length``, ``ids`` (little-endian unsigned
+    32-bit numbers), and ``task`` and ``rank``, its number among the pieces of this
+    length that the task made.  Token ``end`` closes each document, so a null or empty text
     is one piece of one token.  Only longer documents are cut, and only their
     first piece can be shorter than ``capacity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, close = text_encoder(tokenizer), np.array([end], "<u4")
+        task, made = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in (piece for whole in batches for piece in slices(whole, "text", _SLICE)):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.concatenate([encode(text.as_py() or ""), close])
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
+                    length = stop - start
+                    rows.append((doc, piece, start, length, ids[start:stop].tobytes(), task, made[length]))
+                    made[length] += 1
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                names = ["doc_id", "piece", "start", "length", "ids"]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+                names = ["doc_id", "piece", "start", "length", "ids", "task", "rank"]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, piece int, start long, length long, ids binary, task int, rank long"
+    )
 
 
 def best_filling(gap: int, sizes: list[int], left: list[int], nodes: int = SEARCH_NODES) -> list[int]:
@@ -179,28 +186,13 @@ class Places:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (any rows with a ``length`` from 1 to ``capacity``) with
-    ``sequence_id`` and ``offset``.  Sequences have no gaps before their end."""
-    spark, folder = pieces.sparkSession, work_folder(pieces.sparkSession, "packing")
-    pieces = pieces.drop("sequence_id", "offset")
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ranks within the task: they need no shuffle, whatever length is frequent."""
-        seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            order = np.argsort(length, kind="stable")
-            count = np.bincount(length, minlength=capacity + 1)
-            rank = np.empty(len(length), np.int64)
-            rank[order] = np.arange(len(length)) - (np.cumsum(count) - count)[length[order]]
-            rank += seen[length]
-            seen += count
-            yield pa.record_batch([*batch.columns, pa.array(np.full(len(rank), task)), pa.array(rank)], names=[*batch.schema.names, "_task", "_rank"])
-
-    ranked = save(pieces.mapInArrow(number, StructType(pieces.schema.fields[:]).add("_task", "long").add("_rank", "long")), folder, "pieces")
-    counts = ranked.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("_task", "length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    """``pieces`` of :func:`cut_documents` (any columns besides ``length``,
+    ``task`` and ``rank``) with ``sequence_id`` and ``offset`` in place of ``task``
+    and ``rank``.  Sequences have no gaps before their end."""
+    pieces = save(pieces.drop("sequence_id", "offset"), work_folder(pieces.sparkSession, "packing"), "pieces")
+    counts = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("task", "length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     places = Places(plan_fillings({r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("_n")).collect()}, capacity))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +200,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             found = places.find(batch.column("length").to_numpy(), batch.column("_rank").to_numpy())
             yield pa.record_batch([*batch.columns[:-1], *map(pa.array, found)], names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    joined = ranked.join(bases, ["_task", "length"]).select(*pieces.columns, (F.col("_rank") + F.col("_base")).alias("_rank"))
-    return joined.mapInArrow(place, StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long"))
+    kept = [c for c in pieces.columns if c not in ("task", "rank")]
+    joined = pieces.join(bases, ["task", "length"]).select(*kept, (F.col("rank") + F.col("_base")).alias("_rank"))
+    schema = StructType([pieces.schema[c] for c in kept]).add("sequence_id", "long").add("offset", "long")
+    return joined.mapInArrow(place, schema)
 
 
 def packing_job(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
