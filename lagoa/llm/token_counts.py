@@ -66,9 +66,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
 
     # One document stands for each new text.  It is found by its id too, so that
     # the copies of a frequent text are spread over the tasks.
-    new = digests.groupBy("digest").agg(F.min("doc_id").alias("first")).join(stored(), "digest", "left_anti")
-    new = new.select(F.col("digest").alias("_digest"), "first")
-    missing = texts.join(new, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("first")))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("number")
+    new = digests.select("digest", number).groupBy("digest").agg(F.min("number").alias("number")).join(stored(), "digest", "left_anti")
+    missing = texts.select("digest", number, "text").join(new, ["digest", "number"]).dropDuplicates(["digest", "number"])
     missing.select("digest", "text").mapInArrow(run, CACHE_SCHEMA).write.mode("append").parquet(cache)
     return digests.join(stored(), "digest").select("doc_id", "n_bytes", "n_tokens")
 
