@@ -19,8 +19,9 @@ def group_sum(df: DataFrame, key: str | Sequence[str], column: Column | str, ali
 
 
 def exact_mean(column: str) -> Column:
-    """Mean of a decimal column from its exact sum and count, as a double."""
-    return (F.sum(column) / F.count(column)).cast("double")
+    """Mean of a decimal column: its exact sum as a double, divided by the count.
+    Dividing decimals first would round the mean to a fixed number of places."""
+    return F.sum(column).cast("double") / F.count(column)
 
 
 def global_avg(df: DataFrame, column: str, alias: str = "media") -> DataFrame:

@@ -140,7 +140,7 @@ def products_above_category_average(produto: DataFrame) -> DataFrame:
     )
     joined = produto.join(stats, "ID_CATEGORIA")
     return joined.filter(F.col("VALOR_UNITARIO") * F.col("_n") > F.col("_s")).select(
-        *PRODUTO_COLUMNS, (F.col("_s") / F.col("_n")).cast("double").alias("media_categoria")
+        *PRODUTO_COLUMNS, (F.col("_s").cast("double") / F.col("_n")).alias("media_categoria")
     )
 
 
@@ -182,8 +182,8 @@ def price_report(produto: DataFrame, categoria: DataFrame) -> DataFrame:
 
 def write_price_report(report: DataFrame, path: str, collation: str = "pt") -> str:
     """Write the report as one UTF-8 CSV file: Produto in dictionary order, then
-    cost, then Categoria, then price, NULLs last.  The range sort stays
-    parallel; only the final single-file write is one task."""
+    cost, then Categoria, then price, NULLs last.  As the report is one file, one
+    task sorts and writes it; the join and the distinct before it are parallel."""
     ordered = sort_collated(
         report,
         "Produto",

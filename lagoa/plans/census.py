@@ -28,9 +28,9 @@ from lagoa.functions.numbers import classify_threshold, demand_potential, digits
 from lagoa.functions.text import collapse_spaces, nfc
 from lagoa.operators import aggregates
 from lagoa.operators.dedup import one_row_per_key
-from lagoa.operators.filters import filter_equals
+from lagoa.operators.filters import filter_equals, filter_not_null
 from lagoa.operators.ordering import sort_descending
-from lagoa.session import checkpoint_dir, output_dir
+from lagoa.session import output_dir
 from lagoa.sources import csv as csv_io
 from lagoa.sources.tables import overwrite_replace_schema, read_table
 
@@ -155,15 +155,15 @@ def _measure_ok(c: str) -> Column:
 
 
 def census_typed(tracts: DataFrame) -> DataFrame:
-    """De-duplicate tracts (one row per CD_SETOR) and attach the reason a row
-    is malformed (NULL when it is fine), plus the typed measures."""
-    one = one_row_per_key(tracts, ["CD_SETOR"])
+    """Tracts with typed measures and the reason a row is malformed (NULL when it
+    is fine).  A measure too large for its type is malformed too."""
     reason = F.when(~F.col("CD_SETOR").rlike(r"^[0-9]{20}P?$"), F.lit("codigo"))
-    for m in MEASURES:
-        reason = reason.when(~_measure_ok(m), F.lit(f"medida:{m}"))
     typed = {m: (digits_to_long(m) if m in COUNT_MEASURES else parse_decimal_comma(m, "decimal(9,2)")) for m in MEASURES}
+    for m in MEASURES:
+        lost = typed[m].isNull() & ~F.coalesce(m, F.lit("")).isin("", "X")
+        reason = reason.when(~_measure_ok(m) | lost, F.lit(f"medida:{m}"))
     keep = [c for c in tracts.columns if c not in MEASURES]
-    return one.select(
+    return tracts.select(
         *keep,
         (F.coalesce(F.col("v0001"), F.lit("")) == "X").alias("suprimido"),
         *[typed[m].alias(m) for m in MEASURES],
@@ -176,15 +176,13 @@ def census_typed_load(
     spark: SparkSession, tracts: DataFrame, table: str = "setores_tipados", quarantine_table: str = "setores_quarentena"
 ) -> DataFrame:
     """Write the typed, de-duplicated tract table (replacing it) and the
-    quarantine of malformed rows with their reason; return the typed table."""
-    checkpoint_dir(spark)
-    # Computed once and saved to the shared checkpoint folder: both tables
-    # read it instead of repeating the scan and the de-duplication shuffle.
-    checked = census_typed(tracts).checkpoint()
-    good = checked.filter(F.col("_motivo").isNull()).drop("_motivo", *[f"_raw_{m}" for m in MEASURES])
+    quarantine of malformed rows with their reason; return the typed table.
+    Rows with equal CD_SETOR are copies, so whole rows are compared."""
+    checked = census_typed(tracts)
+    good = checked.filter(F.col("_motivo").isNull()).drop("_motivo", *[f"_raw_{m}" for m in MEASURES]).distinct()
     bad = checked.filter(F.col("_motivo").isNotNull()).select(
         "CD_SETOR", *[F.col(f"_raw_{m}").alias(m) for m in MEASURES], F.col("_motivo").alias("motivo")
-    )
+    ).distinct()
     overwrite_replace_schema(good, table)
     overwrite_replace_schema(bad, quarantine_table)
     return spark.table(table)
@@ -371,7 +369,7 @@ def filter_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community totals with the NULL-community group dropped after grouping."""
     rows = municipality_tracts(_tracts(spark, data_dir))
     totals = aggregates.group_sum(rows, "NM_FCU", residents(), "Residentes")
-    return totals.filter(F.col("NM_FCU").isNotNull())
+    return filter_not_null(totals, "NM_FCU")
 
 
 def group_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,9 +382,9 @@ def distinct_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_descending_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Districts of every municipality by residents, largest first (top 20)."""
+    """Districts of every municipality by residents, largest first """
     totals = aggregates.group_sum(_tracts(spark, data_dir), ["CD_MUN", "NM_DIST"], residents(), "Residentes")
-    return sort_descending(totals, "Residentes", ["CD_MUN", "NM_DIST"]).limit(20)
+    return sort_descending(totals, "Residentes", ["CD_MUN", "NM_DIST"])
 
 
 def demand_potential_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,18 +397,19 @@ def classify_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(rows).select("CD_SETOR", "Potencial", "Classificacao")
 
 
-CAST_ROUND_MAPPING = {
-    "v0001": "Total_Pessoas",
-    "v0002": "Total_Domicilios",
-    "v0003": "Domicilios_Particulares",
-    "v0004": "Domicilios_Coletivos",
-    "v0005": "Media_Mor_Dom_Par",
-    "v0006": "%_Mor_Dom_Par",
-    "v0007": "Tot_Dom_Part_Ocup",
+#: What the coded measures count, as column names for readers.
+MEASURE_NAMES = {
+    "v0001": "moradores",
+    "v0002": "domicilios",
+    "v0003": "domicilios_privados",
+    "v0004": "domicilios_de_uso_coletivo",
+    "v0005": "moradores_por_domicilio",
+    "v0006": "percentual_em_domicilio_privado",
+    "v0007": "domicilios_ocupados",
 }
 
 
-def cast_round_columns(df: DataFrame, mapping: dict[str, str] = CAST_ROUND_MAPPING) -> DataFrame:
+def cast_round_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Copy measures to new names as 32-bit floats rounded to 2 decimals; text
     that is not a number (after reading ',' as the decimal mark) gives NULL."""
     return df.withColumns(
@@ -420,7 +419,7 @@ def cast_round_columns(df: DataFrame, mapping: dict[str, str] = CAST_ROUND_MAPPI
 
 def cast_round_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tracts = _tracts(spark, data_dir)
-    return cast_round_columns(tracts).select("CD_SETOR", *CAST_ROUND_MAPPING.values())
+    return cast_round_columns(tracts, MEASURE_NAMES).select("CD_SETOR", *MEASURE_NAMES.values())
 
 
 # ---------------------------------------------------------------- expected results in SQL
@@ -522,7 +521,7 @@ SELECT DISTINCT NM_DIST AS valor FROM setores_censitarios WHERE NM_MUN = 'Águas
 
 SORT_DESCENDING_SQL = f"""
 SELECT CD_MUN, NM_DIST, CAST(sum({_RES}) AS BIGINT) AS Residentes FROM setores_censitarios
-GROUP BY CD_MUN, NM_DIST ORDER BY Residentes DESC NULLS LAST, CD_MUN, NM_DIST LIMIT 20
+GROUP BY CD_MUN, NM_DIST ORDER BY Residentes DESC NULLS LAST, CD_MUN, NM_DIST
 """
 
 DEMAND_POTENTIAL_SQL = f"""

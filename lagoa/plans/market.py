@@ -41,6 +41,7 @@ from lagoa.operators.filters import filter_in, filter_suffix
 from lagoa.operators.joins import join_left_using, join_semi
 from lagoa.operators.windows import change_runs, percent_change, previous_value_chunked, top_k_per_group
 from lagoa.sources.documents import profile_rows
+from lagoa.storage import save, work_folder
 from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, read_table
 
 LISTING = "listagem_acoes"
@@ -49,8 +50,6 @@ PROFILES = "perfis_ativos"
 SUFFIX = ".SA"
 ORDINARY = "3"
 DAYS = 30
-# Default watchlist: three large ordinary shares; pass your own list.
-WATCHLIST = ("PETR3.SA", "VALE3.SA", "TAEE3.SA")
 
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "adjclose", "dividends", "ingested_at"]
 QUOTE_COLUMNS = [
@@ -88,7 +87,7 @@ def listing_typed(listing: DataFrame) -> DataFrame:
     return listing.select(
         "ticker",
         "empresa",
-        parse_locale_number("negocios", "decimal(38,0)").cast("bigint").alias("negocios"),
+        parse_locale_number("negocios", "decimal(38,0)").try_cast("bigint").alias("negocios"),
         parse_locale_number("ultima_rs").alias("ultima"),
         parse_locale_number("variacao").alias("variacao"),
     )
@@ -126,21 +125,20 @@ def ticker_sectors(profiles: DataFrame) -> DataFrame:
     return latest.select("Ticker", "_p.sectorDisp", "_p.industryDisp")
 
 
-def ticker_sector_history(profiles: DataFrame) -> DataFrame:
-    """Validity intervals of each symbol's (sector, industry): a new version
-    starts only when a fetch changes the pair (NULL equal to NULL)."""
+def sector_versions(entries: DataFrame) -> DataFrame:
+    """Validity intervals from profile entries: a new version starts only when a
+    fetch changes the (sector, industry) pair (NULL equal to NULL)."""
     runs = change_runs(
-        profile_entries(profiles),
-        "Ticker",
-        ["fetched_at", "fetch_id"],
-        ["sectorDisp", "industryDisp"],
-        "valido_de",
-        "valido_ate",
-        "atual",
+        entries, "Ticker", ["fetched_at", "fetch_id"], ["sectorDisp", "industryDisp"], "valido_de", "valido_ate", "atual"
     )
     return runs.select("Ticker", "sectorDisp", "industryDisp", "valido_de", "valido_ate", "atual")
 
 
+def ticker_sector_history(profiles: DataFrame) -> DataFrame:
+    """Validity intervals of each symbol's sector and industry, built at once."""
+    return sector_versions(profile_entries(profiles))
+
+
 # ---------------------------------------------------------------- bars
 
 
@@ -172,12 +170,12 @@ def bar_problem() -> F.Column:
 def bars_clean(bars: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)`` over the latest delivery of every bar.
 
-    With ``materialize`` the kept bars are saved once to the shared checkpoint
-    folder, so writing both outputs does not repeat the scan and shuffle.
+    With ``materialize`` the kept bars are saved once to shared storage, so
+    writing both outputs does not repeat the scan and shuffle.
     """
     kept = latest_per_key(bars, ["symbol", "date"], ["ingested_at"]).withColumn("motivo", bar_problem())
     if materialize:
-        kept = kept.checkpoint()
+        kept = save(kept, work_folder(bars.sparkSession, "bars"), "kept")
     valid = kept.filter(F.col("motivo").isNull()).select(*BAR_COLUMNS)
     quarantine = kept.filter(F.col("motivo").isNotNull())
     return valid, quarantine
@@ -350,7 +348,7 @@ def universe_coverage(listing: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def filter_watchlist(bars: DataFrame, symbols: Sequence[str] = WATCHLIST) -> DataFrame:
+def filter_watchlist(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """Bars of a short list of symbols (an IN filter pushed into the scan)."""
     return filter_in(bars, "symbol", symbols)
 
@@ -358,6 +356,36 @@ def filter_watchlist(bars: DataFrame, symbols: Sequence[str] = WATCHLIST) -> Dat
 # ---------------------------------------------------------------- merge
 
 
+def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFrame) -> DataFrame:
+    """Merge new profile fetches into the sector history table and return it.
+
+    Versions alone can't tell where a fetch that arrives late splits them, so the
+    fetches are kept beside the history, in ``<table>_consultas``.  The symbols that
+    the new fetches mention get their versions from all their fetches; other
+    symbols' rows stay as they are.  A fetch merged before changes nothing.
+    """
+    folder, fetched = work_folder(spark, "sector-history"), f"{table}_consultas"
+    known = spark.catalog.tableExists(table) and spark.catalog.tableExists(fetched)
+    columns = ["Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id"]
+    new = profile_entries(new_profiles).select(*columns)
+    if known:
+        new = new.join(spark.table(fetched), ["Ticker", "fetch_id"], "left_anti").select(*columns)
+    new = save(new, folder, "new")
+    touched = new.select("Ticker").distinct()
+    entries = new.unionByName(join_semi(spark.table(fetched), touched, "Ticker", "Ticker")) if known else new
+    versions = sector_versions(entries)
+    if known:
+        versions = versions.unionByName(spark.table(table).join(touched, "Ticker", "left_anti"))
+    # The table is an input too, so its next state is complete before it is replaced.
+    versions = save(versions, folder, "versions")
+    if known:
+        new.write.insertInto(fetched)
+    else:
+        overwrite_replace_schema(new, fetched)
+    overwrite_replace_schema(versions, table)
+    return spark.table(table)
+
+
 def write_quotes_table(history_with_delivery: DataFrame, table: str) -> DataFrame:
     """Create (replace) the quotes table, partitioned by month of the local date.
 
@@ -440,15 +468,7 @@ def profile_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_entries(read_table(spark, data_dir, PROFILES))
 
 
-def ticker_sector_history_job(spark: SparkSession, data_dir: str, table: str = "historico_setores") -> DataFrame:
-    overwrite_replace_schema(ticker_sector_history(read_table(spark, data_dir, PROFILES)), table)
-    return spark.table(table)
-
-
 def bars_clean_job(spark: SparkSession, data_dir: str, quarantine_table: str = "cotacoes_quarentena") -> DataFrame:
-    from lagoa.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     valid, quarantine = bars_clean(read_table(spark, data_dir, BARS), materialize=True)
     overwrite_replace_schema(quarantine, quarantine_table)
     return valid
@@ -492,7 +512,11 @@ def universe_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_watchlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_watchlist(read_table(spark, data_dir, BARS))
+    """Bars of the three symbols with the largest traded volume."""
+    bars = read_table(spark, data_dir, BARS)
+    volume = bars.groupBy("symbol").agg(F.sum("volume").alias("total"))
+    top = volume.orderBy(F.col("total").desc_nulls_last(), "symbol").limit(3).collect()
+    return filter_watchlist(bars, [r.symbol for r in top])
 
 
 def join_semi_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,11 +586,11 @@ def percent_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_ascending_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 quotes in (Ticker, Data, instante) order."""
+    """All quotes in (Ticker, Data, instante) order."""
     from lagoa.operators.ordering import sort_ascending
 
     h = _history(spark, data_dir).select("Ticker", "Data", "instante", "Fechamento")
-    return sort_ascending(h, ["Ticker", "Data", "instante"]).limit(20)
+    return sort_ascending(h, ["Ticker", "Data", "instante"])
 
 
 def join_left_using_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -732,7 +756,10 @@ SELECT coalesce(sel.symbol, quo.symbol) AS symbol, sel.symbol IS NOT NULL AS lis
 FROM sel FULL JOIN quo ON sel.symbol = quo.symbol
 """
 
-FILTER_WATCHLIST_SQL = "SELECT * FROM cotacoes WHERE symbol IN ('PETR3.SA', 'VALE3.SA', 'TAEE3.SA')"
+FILTER_WATCHLIST_SQL = """
+SELECT * FROM cotacoes WHERE symbol IN (
+  SELECT symbol FROM cotacoes GROUP BY symbol ORDER BY sum(volume) DESC NULLS LAST, symbol LIMIT 3)
+"""
 
 JOIN_SEMI_SYMBOLS_SQL = """
 SELECT * FROM cotacoes WHERE symbol IN (SELECT ticker || '.SA' FROM listagem_acoes WHERE suffix(ticker, '3'))
@@ -763,7 +790,7 @@ SELECT Ticker, instante, Fechamento_Variacao FROM hist
 
 SORT_ASCENDING_SQL = f"""
 WITH {_SECTORS_CTE}, {_LATEST_BARS_CTE}, {_QUOTES_CTE}
-SELECT Ticker, Data, instante, Fechamento FROM hist ORDER BY Ticker, Data, instante LIMIT 20
+SELECT Ticker, Data, instante, Fechamento FROM hist ORDER BY Ticker, Data, instante
 """
 
 JOIN_LEFT_USING_SQL = f"""
@@ -783,41 +810,3 @@ SELECT * FROM latest WHERE {_LOCAL_DATE.format(c='date')} > (SELECT d FROM cutof
 PARSE_LOCALE_NUMBERS_SQL = LISTING_TYPED_SQL
 
 TO_UTC_INSTANT_SQL = "SELECT symbol, date, timezone('UTC', timezone('America/Sao_Paulo', date)) AS instante_utc FROM cotacoes"
-
-
-def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFrame) -> DataFrame:
-    """Merge new profile fetches into the sector history table.
-
-    For the symbols the fetches mention, the stored versions (one row per run)
-    and the new fetches are ordered together and collapsed again, so a fetch
-    with the current pair extends the current version and a fetch with another
-    pair closes it and opens a new one.  Other symbols' rows are kept as they
-    are.  New fetches are expected to be later than the merged ones.  The
-    result is saved to the shared checkpoint folder before the table is
-    replaced, since the table is also an input.
-    """
-    from lagoa.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    entries = profile_entries(new_profiles).select("Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id")
-    if not spark.catalog.tableExists(table):
-        overwrite_replace_schema(ticker_sector_history(new_profiles), table)
-        return spark.table(table)
-    stored = spark.table(table)
-    touched = entries.select("Ticker").distinct()
-    kept = stored.join(touched, "Ticker", "left_anti")
-    starts = join_semi(stored, touched, "Ticker", "Ticker").select(
-        "Ticker", "sectorDisp", "industryDisp", F.col("valido_de").alias("fetched_at"), F.lit(None).cast("bigint").alias("fetch_id")
-    )
-    runs = change_runs(
-        starts.unionByName(entries),
-        "Ticker",
-        ["fetched_at", "fetch_id"],
-        ["sectorDisp", "industryDisp"],
-        "valido_de",
-        "valido_ate",
-        "atual",
-    ).select(*stored.columns)
-    merged = kept.unionByName(runs).checkpoint()
-    overwrite_replace_schema(merged, table)
-    return spark.table(table)

@@ -70,10 +70,5 @@ def register_external_table(spark: SparkSession, table: str, path: str, fmt: str
     return spark.table(table)
 
 
-def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    """Parquet tables stored one per file as ``<data_dir>/<name>.parquet``."""
-    return {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in names}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

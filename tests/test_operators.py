@@ -158,11 +158,39 @@ def test_sector_history_merge_equals_full_rebuild(spark):
     ]
     schema = "fetch_id bigint, fetched_at timestamp, payload string"
     table = "historico_setores_teste"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    market.merge_sector_history(spark, table, spark.createDataFrame(early, schema))
-    merged = market.merge_sector_history(spark, table, spark.createDataFrame(late, schema))
+    for name in (table, f"{table}_consultas"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # The second and the last fetch come first, so the others arrive late; one comes twice.
+    market.merge_sector_history(spark, table, spark.createDataFrame([early[1], late[1]], schema))
+    market.merge_sector_history(spark, table, spark.createDataFrame([late[1]], schema))
+    market.merge_sector_history(spark, table, spark.createDataFrame(early[:1], schema))
+    merged = market.merge_sector_history(spark, table, spark.createDataFrame(late[:1], schema))
     full = market.ticker_sector_history(spark.createDataFrame(early + late, schema))
     def key(r):
         return (r.Ticker, r.valido_de)
 
     assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
+
+
+def test_positions_cover_every_row_in_dictionary_order(spark):
+    from lagoa.operators import joins
+
+    wide = spark.range(200_000).selectExpr("(id * 7919) % 200000 AS k", "repeat('x', 200) AS filler").cache()
+    numbered = joins.row_positions(wide, ["k"])
+    assert numbered.count() == 200_000 and numbered.filter("k <> pos").isEmpty()
+
+
+def test_sorts_return_every_row_in_order(spark):
+    from lagoa.operators.ordering import sort_ascending, sort_collated, sort_descending
+
+    names = spark.createDataFrame([("Azul", 1), ("Água", 3), ("Abacate", 2), (None, None)], "n string, v int")
+    assert [r.n for r in sort_collated(names, "n").collect()] == ["Abacate", "Água", "Azul", None]
+    assert [r.v for r in sort_descending(names, "v").collect()] == [3, 2, 1, None]
+    assert [r.v for r in sort_ascending(names, ["v"]).collect()] == [None, 1, 2, 3]
+
+
+def test_long_chain_is_one_component(spark):
+    from lagoa.operators.graph import edge_components
+
+    found = edge_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert found.count() == 3001 and found.filter("component <> 0").isEmpty()

@@ -100,15 +100,25 @@ def test_bulk_ingest_names_and_failures(spark, scratch_dir):
 def test_stream_ingest_loads_each_file_once_and_rejects_other_headers(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "entrada")
     os.makedirs(inbox)
+    _write(os.path.join(inbox, "0.csv"), "Outro\n9\n")
     _write(os.path.join(inbox, "a.csv"), "Id,Nome\n1,x\n1,x\n")
     checkpoint = os.path.join(scratch_dir, "ckpt")
     for t in ("t_stream", "t_stream_rej"):
         spark.sql(f"DROP TABLE IF EXISTS {t}")
-    start_csv_ingest(spark, inbox, "t_stream", checkpoint, "t_stream_rej").awaitTermination()
+    start_csv_ingest(spark, inbox, "t_stream", checkpoint, ["Id", "Nome"], "t_stream_rej").awaitTermination()
     _write(os.path.join(inbox, "b.csv"), "Id,Nome\n2,y\n")
     _write(os.path.join(inbox, "c.csv"), "Outro\n9\n")
-    start_csv_ingest(spark, inbox, "t_stream", checkpoint, "t_stream_rej").awaitTermination()
-    start_csv_ingest(spark, inbox, "t_stream", checkpoint, "t_stream_rej").awaitTermination()
+    start_csv_ingest(spark, inbox, "t_stream", checkpoint, ["Id", "Nome"], "t_stream_rej").awaitTermination()
+    start_csv_ingest(spark, inbox, "t_stream", checkpoint, ["Id", "Nome"], "t_stream_rej").awaitTermination()
     rows = sorted(tuple(r) for r in ingested_rows(spark, "t_stream").collect())
     assert rows == [("1", "x"), ("1", "x"), ("2", "y")]
-    assert [r.arquivo.endswith("c.csv") for r in spark.table("t_stream_rej").collect()] == [True]
+    assert sorted(r.arquivo[-5:] for r in spark.table("t_stream_rej").collect()) == ["0.csv", "c.csv"]
+
+
+@pytest.mark.parametrize("header", ["nome,nome", "Nome,nome", "a,,b"])
+def test_bulk_ingest_refuses_clashing_and_empty_names(spark, scratch_dir, header):
+    path = os.path.join(scratch_dir, "ruim.csv")
+    _write(path, header + "\n1,2,3\n")
+    with pytest.raises(ValueError):
+        bulk_csv_ingest(spark, [path])
+    assert not spark.catalog.tableExists("ruim")
