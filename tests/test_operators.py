@@ -194,3 +194,11 @@ def test_long_chain_is_one_component(spark):
 
     found = edge_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
     assert found.count() == 3001 and found.filter("component <> 0").isEmpty()
+
+
+def test_measures_are_copied_as_rounded_floats(spark):
+    from lagoa.plans.census import cast_round_columns
+
+    rows = spark.createDataFrame([("3,126",), ("12",), ("X",), (None,)], "v string")
+    got = [r.w for r in cast_round_columns(rows, {"v": "w"}).collect()]
+    assert [None if x is None else round(x, 4) for x in got] == [3.13, 12.0, None, None]
