@@ -1,5 +1,5 @@
-"""Ordered per-key calculations: previous value, percent change, top-k and
-runs of equal values."""
+"""Ordered calculations: previous value, percent change, top-k, runs of equal
+values, highest value so far and ranks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagoa.storage import save, work_folder
+
 
 def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str], column: str, alias: str) -> DataFrame:
     """The value of ``column`` on the key's previous row in ``order``, whatever
@@ -89,3 +91,36 @@ def previous_value_chunked(
     return joined.withColumn(alias, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(alias))).drop(
         "_first", "_carry"
     )
+
+
+def highest_so_far_chunked(df: DataFrame, key: str, order: str, column: str, alias: str, chunk_col: str) -> DataFrame:
+    """The greatest ``column`` of the key's rows up to and including this one.
+
+    It runs within (key, chunk) like :func:`previous_value_chunked`; what earlier
+    chunks reached comes from a table with one row per (key, chunk)."""
+    w = Window.partitionBy(key, chunk_col).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn(alias, F.max(column).over(w))
+    earlier = Window.partitionBy(key).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy(key, chunk_col).agg(F.max(column).alias("_top"))
+    carry = tops.select(F.col(key).alias("_ck"), F.col(chunk_col).alias("_cc"), F.max("_top").over(earlier).alias("_carry"))
+    cond = rows[key].eqNullSafe(carry["_ck"]) & rows[chunk_col].eqNullSafe(carry["_cc"])
+    return rows.join(carry, cond, "left").withColumn(alias, F.greatest(alias, "_carry")).drop("_ck", "_cc", "_carry")
+
+
+def count_below(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """How many rows have a smaller ``column`` than this one; NULL is the smallest.
+
+    The rows are first counted per value.  The values are range-partitioned and
+    saved once, added up within each range, and the ranges' totals (one row each)
+    do the rest, so no task sees all values."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id())
+    saved = save(ranged, work_folder(df.sparkSession, "count-below"), "values")
+    earlier = Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = saved.groupBy("_part").agg(F.sum("_n").alias("_n")).select("_part", F.sum("_n").over(before).alias("_offset"))
+    below = saved.withColumn("_below", F.sum("_n").over(earlier)).join(offsets, "_part")
+    below = below.select(
+        F.col(column).alias("_value"), (F.coalesce("_below", F.lit(0)) + F.coalesce("_offset", F.lit(0))).alias(alias)
+    )
+    return df.join(below, df[column].eqNullSafe(below["_value"]), "left").drop("_value")

@@ -1,4 +1,5 @@
-"""Online store purchases exported from a spreadsheet: typing the text columns.
+"""Online store purchases exported from a spreadsheet: typing the text columns,
+sales per category, customer scores and retention, and items bought together.
 
 Every column of ``compras_loja`` arrives as text, in mixed spellings.  The
 typed table has one row per order; values that cannot be read become NULL
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.dates import parse_day_month_year
 from lagoa.functions.numbers import parse_integer, parse_mixed_decimal
+from lagoa.functions.text import without_accents
 from lagoa.operators.aggregates import exact_mean
 from lagoa.operators.dedup import one_row_per_key
+from lagoa.operators.windows import count_below, top_k_per_group
 from lagoa.sources.tables import read_table
+from lagoa.storage import save, work_folder
 
 PURCHASES = "compras_loja"
 
@@ -96,3 +100,140 @@ SELECT estado, CAST(date_trunc('month', data_compra) AS DATE) AS mes, count(*) A
        sum(valor) AS receita, CAST(avg(valor) AS DOUBLE) AS ticket_medio
 FROM ({PURCHASES_TYPED_SQL}) GROUP BY ALL
 """
+
+
+def category_sales(purchases: DataFrame) -> DataFrame:
+    """Orders and revenue per category, its spellings counted together.  Orders are
+    added up per spelling first, so only distinct spellings are normalised."""
+    orders = one_row_per_key(purchases.select("id_compra", "categoria", "valor_rs"), ["id_compra"])
+    spelt = orders.groupBy("categoria").agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum(parse_mixed_decimal("valor_rs")).alias("receita")
+    )
+    return (
+        spelt.withColumn("categoria", without_accents("categoria"))
+        .groupBy("categoria")
+        .agg(F.sum("pedidos").alias("pedidos"), F.sum("receita").cast("decimal(28,2)").alias("receita"))
+    )
+
+
+def category_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_sales(read_table(spark, data_dir, PURCHASES))
+
+
+CATEGORY_SALES_SQL = f"""
+SELECT nullif(trim(regexp_replace(strip_accents(lower(c.categoria)), '\\s+', ' ', 'g')), '') AS categoria,
+       count(*) AS pedidos, CAST(sum(t.valor) AS DECIMAL(28,2)) AS receita
+FROM ({PURCHASES_TYPED_SQL}) t JOIN (SELECT DISTINCT id_compra, categoria FROM compras_loja) c USING (id_compra)
+GROUP BY 1
+"""
+
+
+def customer_value_scores(purchases: DataFrame, levels: int = 5) -> DataFrame:
+    """Scores from 1 to ``levels`` of how recently, how often and for how much each
+    customer bought.  A score tells which fraction of all customers does worse, so
+    equal customers score the same."""
+    typed = purchases_typed(purchases).filter("id_cliente is not null")
+    customers = typed.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("pedidos"),
+        F.coalesce(F.sum("valor"), F.lit(0)).cast("decimal(28,2)").alias("receita"),
+        F.max("data_compra").alias("ultima_compra"),
+    )
+    customers = save(customers, work_folder(purchases.sparkSession, "customers"), "totals")
+    total, newest = customers.agg(F.count(F.lit(1)), F.max("ultima_compra")).first()
+    scores = {"nota_recencia": "ultima_compra", "nota_frequencia": "pedidos", "nota_valor": "receita"}
+    out = customers.withColumn("dias_sem_comprar", F.date_diff(F.lit(newest), "ultima_compra"))
+    for score, column in scores.items():
+        out = count_below(out, column, score)
+    return out.select(
+        "id_cliente", "pedidos", "receita", "ultima_compra", "dias_sem_comprar",
+        *[F.expr(f"int(1 + {levels} * {score} div {max(total, 1)})").alias(score) for score in scores],
+    )
+
+
+def customer_value_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_value_scores(read_table(spark, data_dir, PURCHASES))
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH t AS (SELECT * FROM ({PURCHASES_TYPED_SQL}) WHERE id_cliente IS NOT NULL),
+c AS (SELECT id_cliente, count(*) AS pedidos, CAST(coalesce(sum(valor), 0) AS DECIMAL(28,2)) AS receita, max(data_compra) AS ultima_compra
+      FROM t GROUP BY id_cliente)
+SELECT id_cliente, pedidos, receita, ultima_compra,
+       CAST((SELECT max(data_compra) FROM t) - ultima_compra AS INTEGER) AS dias_sem_comprar,
+       CAST(1 + 5 * (rank() OVER (ORDER BY ultima_compra NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS nota_recencia,
+       CAST(1 + 5 * (rank() OVER (ORDER BY pedidos) - 1) // count(*) OVER () AS INTEGER) AS nota_frequencia,
+       CAST(1 + 5 * (rank() OVER (ORDER BY receita) - 1) // count(*) OVER () AS INTEGER) AS nota_valor
+FROM c
+"""
+
+
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each month
+    since.  A customer becomes a set of months, which Spark combines map-side; the
+    tables after that have one row per pair of months."""
+    dated = purchases_typed(purchases).filter("id_cliente is not null and data_compra is not null")
+    months = dated.groupBy("id_cliente").agg(F.collect_set(F.trunc("data_compra", "month")).alias("_meses"))
+    active = months.select(F.array_min("_meses").alias("coorte"), F.explode("_meses").alias("mes"))
+    active = active.groupBy("coorte", "mes").agg(F.count(F.lit(1)).alias("ativos"))
+    newest = active.select(F.max("mes")).scalar()
+    cohorts = active.filter("mes = coorte").select("coorte", F.col("ativos").alias("clientes"))
+    grid = cohorts.select("*", F.explode(F.sequence("coorte", newest, F.expr("interval 1 month"))).alias("mes"))
+    ativos = F.coalesce("ativos", F.lit(0))
+    return grid.join(active, ["coorte", "mes"], "left").select(
+        "coorte",
+        F.months_between("mes", "coorte").cast("int").alias("meses"),
+        "clientes",
+        ativos.alias("ativos"),
+        (ativos / F.col("clientes")).alias("retencao"),
+    )
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_retention(read_table(spark, data_dir, PURCHASES))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH t AS (SELECT DISTINCT id_cliente, CAST(date_trunc('month', data_compra) AS DATE) AS mes FROM ({PURCHASES_TYPED_SQL})
+           WHERE id_cliente IS NOT NULL AND data_compra IS NOT NULL),
+f AS (SELECT id_cliente, min(mes) AS coorte FROM t GROUP BY id_cliente),
+c AS (SELECT coorte, count(*) AS clientes FROM f GROUP BY coorte),
+g AS (SELECT coorte, clientes, unnest(range(0, 1 + date_diff('month', coorte, (SELECT max(mes) FROM t)))) AS meses FROM c),
+a AS (SELECT coorte, date_diff('month', coorte, mes) AS meses, count(*) AS ativos FROM t JOIN f USING (id_cliente) GROUP BY ALL)
+SELECT coorte, CAST(meses AS INTEGER) AS meses, clientes, coalesce(ativos, 0) AS ativos, coalesce(ativos, 0) / clientes AS retencao
+FROM g LEFT JOIN a USING (coorte, meses)
+"""
+
+
+def item_companions(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` other items that most customers of an item also bought.
+
+    Each customer's different items are matched once per pair of names.  The
+    matches are counted before they are shuffled, so what moves is bounded by the
+    pairs of items in the shop's range and not by customers; adaptive execution
+    splits the matching of customers with very many items."""
+    typed = purchases_typed(purchases).filter("id_cliente is not null and item is not null")
+    bought = save(typed.select("id_cliente", "item").distinct(), work_folder(purchases.sparkSession, "companions"), "bought")
+    other = bought.select(F.col("id_cliente").alias("_cliente"), F.col("item").alias("companheiro"))
+    both = bought.join(other, (F.col("id_cliente") == F.col("_cliente")) & (F.col("item") < F.col("companheiro")))
+    counted = both.groupBy("item", "companheiro").agg(F.count(F.lit(1)).alias("clientes"))
+    ways = F.array(F.struct("item", "companheiro"), F.struct(F.col("companheiro").alias("item"), F.col("item").alias("companheiro")))
+    ranked = top_k_per_group(
+        counted.select("clientes", F.inline(ways)), ["item"], [F.desc("clientes"), F.asc("companheiro")], k, "posicao"
+    )
+    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("_compradores"))
+    return ranked.join(buyers, "item").select(
+        "item", "posicao", "companheiro", "clientes", (F.col("clientes") / F.col("_compradores")).alias("confianca")
+    )
+
+
+def item_companions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_companions(read_table(spark, data_dir, PURCHASES))
+
+
+ITEM_COMPANIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT id_cliente, item FROM ({PURCHASES_TYPED_SQL}) WHERE id_cliente IS NOT NULL AND item IS NOT NULL),
+p AS (SELECT a.item, o.item AS companheiro, count(*) AS clientes FROM b a JOIN b o ON a.id_cliente = o.id_cliente AND a.item <> o.item GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY clientes DESC, companheiro) AS posicao FROM p)
+SELECT item, CAST(posicao AS INTEGER) AS posicao, companheiro, clientes, clientes / n AS confianca
+FROM r JOIN (SELECT item, count(*) AS n FROM b GROUP BY item) USING (item) WHERE posicao <= 5
+"""
