@@ -60,3 +60,30 @@ def approx_quantiles(
     return agg.select(
         *keys, count_alias, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)]
     )
+
+
+#: Registers of a distinct-count sketch, as a power of two: errors stay near 0.4 %, and small counts are exact.
+SKETCH_SIZE = 16
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """One row per column of ``df``: its rows, nulls, blank texts (NULL for other
+    types) and approximate number of different values.  One pass over the data;
+    the sketches merge, so memory doesn't grow with it."""
+    profiles = []
+    for field in df.schema.fields:
+        c, text = F.col(f"`{field.name}`"), field.dataType.typeName() == "string"
+        # A sketch passes over empty text, hence the mark; 0.0 turns -0.0 into 0.0.
+        value = c + F.lit(0.0) if field.dataType.typeName() in ("double", "float") else c
+        different = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), SKETCH_SIZE))
+        profiles.append(
+            F.struct(
+                F.lit(table).alias("tabela"),
+                F.lit(field.name).alias("coluna"),
+                F.count(F.lit(1)).alias("linhas"),
+                F.count_if(c.isNull()).alias("nulos"),
+                (F.count_if(F.trim(c) == "") if text else F.lit(None).cast("bigint")).alias("vazios"),
+                F.coalesce(different, F.lit(0)).cast("bigint").alias("distintos"),
+            )
+        )
+    return df.agg(F.array(*profiles).alias("_p")).select(F.inline("_p"))

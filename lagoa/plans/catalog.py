@@ -14,6 +14,9 @@ shuffles both sides, splitting the partition of a hot category.  Aggregates
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,6 +224,48 @@ def price_scatter_data(produto: DataFrame, categoria: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- category model
+
+
+def _category_words(products: DataFrame) -> DataFrame:
+    """The name's words, and the price and cost as bands that each grow by half."""
+    name = F.split(F.lower(F.trim(F.coalesce("NOME", F.lit("")))), r"\s+")
+    bands = [
+        F.concat(F.lit(f"{c}="), F.coalesce(F.floor(F.log(1.5, F.col(c).cast("double") + 1)).cast("string"), F.lit("?")))
+        for c in ("CUSTO_MEDIO", "VALOR_UNITARIO")
+    ]
+    return products.withColumn("_palavras", F.concat(name, F.array(*bands)))
+
+
+def fit_category_model(labelled: DataFrame) -> PipelineModel:
+    """Naive Bayes over names and prices, from products whose category is known."""
+    stages = [
+        StringIndexer(inputCol="ID_CATEGORIA", outputCol="label"),
+        HashingTF(inputCol="_palavras", outputCol="features", numFeatures=1 << 13, binary=True),
+        NaiveBayes(),
+    ]
+    return Pipeline(stages=stages).fit(_category_words(labelled))
+
+
+def suggest_category(products: DataFrame, model: PipelineModel) -> DataFrame:
+    """``products`` with ``categoria_sugerida``, the model's likeliest category."""
+    index, *rest = model.stages
+    scored = PipelineModel(rest).transform(_category_words(products))
+    names = F.array(*[F.lit(int(x)) for x in index.labels])
+    suggested = F.element_at(names, F.col("prediction").cast("int") + 1)
+    return scored.select(*products.columns, suggested.alias("categoria_sugerida"))
+
+
+def product_category_suggestion(produto: DataFrame, categoria: DataFrame) -> DataFrame:
+    """A category for every product that has no valid one.  If no product has one
+    to learn from, the smallest category id is suggested."""
+    known = produto.join(categoria, F.col("ID_CATEGORIA") == F.col("IDCATEGORIA"), "left_semi")
+    orphans = catalog_orphans(produto, categoria)
+    if known.isEmpty():
+        return orphans.select("IDSK", categoria.select(F.min("IDCATEGORIA")).scalar().alias("categoria_sugerida"))
+    return suggest_category(orphans, fit_category_model(known)).select("IDSK", "categoria_sugerida")
+
+
 def load_catalog_csv(
     spark: SparkSession,
     categoria_path: str,
@@ -301,6 +346,10 @@ def category_price_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_price_stats(*_tables(spark, data_dir))
 
 
+def product_category_suggestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_category_suggestion(*_tables(spark, data_dir))
+
+
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_price_quantiles(read_table(spark, data_dir, "produto"))
 

@@ -172,6 +172,11 @@ def census_typed(tracts: DataFrame) -> DataFrame:
     )
 
 
+def valid_tracts(checked: DataFrame) -> DataFrame:
+    """The well-formed rows of :func:`census_typed`, each tract once."""
+    return checked.filter(F.col("_motivo").isNull()).drop("_motivo", *[f"_raw_{m}" for m in MEASURES]).distinct()
+
+
 def census_typed_load(
     spark: SparkSession, tracts: DataFrame, table: str = "setores_tipados", quarantine_table: str = "setores_quarentena"
 ) -> DataFrame:
@@ -179,7 +184,7 @@ def census_typed_load(
     quarantine of malformed rows with their reason; return the typed table.
     Rows with equal CD_SETOR are copies, so whole rows are compared."""
     checked = census_typed(tracts)
-    good = checked.filter(F.col("_motivo").isNull()).drop("_motivo", *[f"_raw_{m}" for m in MEASURES]).distinct()
+    good = valid_tracts(checked)
     bad = checked.filter(F.col("_motivo").isNotNull()).select(
         "CD_SETOR", *[F.col(f"_raw_{m}").alias(m) for m in MEASURES], F.col("_motivo").alias("motivo")
     ).distinct()
@@ -188,6 +193,33 @@ def census_typed_load(
     return spark.table(table)
 
 
+TERRITORY = ("NM_UF", "CD_MUN", "NM_DIST")
+TERRITORY_LEVELS = ("BR", "UF", "MUN", "DIST")
+
+
+def territory_totals(tracts: DataFrame) -> DataFrame:
+    """Tracts, residents, households, area and density of the country and every
+    state, municipality and district.  Tracts are added up per district once; the
+    wider levels are sums over districts.  Density counts only tracts whose
+    residents and area are both known."""
+    both = F.col("v0001").isNotNull() & F.col("AREA_KM2").isNotNull()
+    sums = {
+        "setores": F.count(F.lit(1)),
+        "suprimidos": F.count_if("suprimido"),
+        "residentes": F.sum("v0001"),
+        "domicilios": F.sum("v0002"),
+        "area_km2": F.sum("AREA_KM2"),
+        "_residentes": F.sum(F.when(both, F.col("v0001"))),
+        "_area": F.sum(F.when(both, F.col("AREA_KM2"))),
+    }
+    districts = valid_tracts(census_typed(tracts)).groupBy(*TERRITORY).agg(*[v.alias(k) for k, v in sums.items()])
+    totals = districts.rollup(*TERRITORY).agg(F.grouping_id().alias("_nivel"), *[F.sum(k).alias(k) for k in sums])
+    # The grouping id has a bit for each column that the row adds up over: 7 for the country, 0 for a district.
+    level = F.element_at(F.array(*map(F.lit, TERRITORY_LEVELS)), 4 - F.bit_count("_nivel"))
+    density = F.when(F.col("_area") != 0, F.col("_residentes") / F.col("_area"))
+    return totals.select(level.alias("nivel"), *TERRITORY, *[k for k in sums if k[0] != "_"], density.alias("densidade"))
+
+
 # ---------------------------------------------------------------- estimate
 
 
@@ -345,6 +377,10 @@ def census_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_typed_load(spark, _tracts(spark, data_dir))
 
 
+def territory_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return territory_totals(_tracts(spark, data_dir))
+
+
 def residents_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return residents_percentiles(_tracts(spark, data_dir))
 
@@ -503,6 +539,14 @@ FROM (SELECT DISTINCT * FROM setores_censitarios)
 WHERE {_TYPED_OK}
 """
 
+TERRITORY_TOTALS_SQL = f"""
+SELECT ['DIST', 'MUN', '', 'UF', '', '', '', 'BR'][1 + grouping(NM_UF, CD_MUN, NM_DIST)] AS nivel,
+       NM_UF, CD_MUN, NM_DIST, count(*) AS setores, CAST(count_if(suprimido) AS BIGINT) AS suprimidos,
+       CAST(sum(v0001) AS BIGINT) AS residentes, CAST(sum(v0002) AS BIGINT) AS domicilios, sum(AREA_KM2) AS area_km2,
+       sum(v0001) FILTER (AREA_KM2 IS NOT NULL) / nullif(sum(AREA_KM2) FILTER (v0001 IS NOT NULL), 0) AS densidade
+FROM ({CENSUS_TYPED_LOAD_SQL}) GROUP BY ROLLUP (NM_UF, CD_MUN, NM_DIST)
+"""
+
 FILTER_EQUALS_SQL = MUNICIPALITY_EXTRACT_SQL
 
 FILTER_NOT_NULL_SQL = f"""

@@ -27,6 +27,7 @@ instant, so the Parquet scan skips row groups outside them.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from lagoa.operators import aggregates
 from lagoa.operators.dedup import latest_per_key
 from lagoa.operators.filters import filter_in, filter_suffix
 from lagoa.operators.joins import join_left_using, join_semi
-from lagoa.operators.windows import change_runs, percent_change, previous_value_chunked, top_k_per_group
+from lagoa.operators.windows import change_runs, highest_so_far_chunked, percent_change, previous_value_chunked, top_k_per_group
 from lagoa.sources.documents import profile_rows
 from lagoa.storage import save, work_folder
 from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, read_table
@@ -348,6 +349,34 @@ def universe_coverage(listing: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+TRADING_DAYS = 252
+
+
+def ticker_risk_profile(bars: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
+    """Volatility a year, beta against the mean return of all symbols, and deepest
+    fall from a peak, per symbol over its whole history of valid bars.
+
+    The last bar of each local date counts.  Steps that follow a symbol through
+    time run in blocks of dates; the market has one row per date."""
+    valid, _ = bars_clean(bars)
+    daily = valid.groupBy("symbol", local_date("date", zone).alias("Data")).agg(F.max_by("close", "date").alias("close"))
+    daily = daily.withColumn(BLOCK, F.floor(F.unix_date("Data") / 32))
+    daily = previous_value_chunked(daily, "symbol", "Data", "close", "_anterior", BLOCK)
+    daily = highest_so_far_chunked(daily, "symbol", "Data", "close", "_pico", BLOCK)
+    daily = daily.select("symbol", "Data", (F.col("close") / F.col("_anterior") - 1).alias("r"), (1 - F.col("close") / F.col("_pico")).alias("_queda"))
+    # Both the market and the symbols read these rows.
+    daily = save(daily, work_folder(bars.sparkSession, "risk"), "returns")
+    market = daily.groupBy("Data").agg(F.avg("r").alias("_m"))
+    m = F.when(F.col("r").isNotNull(), F.col("_m"))
+    enough = F.count("r") >= 2
+    return daily.join(market, "Data").groupBy(F.col("symbol").alias("Ticker")).agg(
+        F.count("r").alias("retornos"),
+        F.when(enough, F.stddev_samp("r") * math.sqrt(TRADING_DAYS)).alias("volatilidade"),
+        F.when(enough & (F.min(m) < F.max(m)), F.covar_pop("r", m) / F.var_pop(m)).alias("beta"),
+        F.max("_queda").alias("queda_maxima"),
+    )
+
+
 def filter_watchlist(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """Bars of a short list of symbols (an IN filter pushed into the scan)."""
     return filter_in(bars, "symbol", symbols)
@@ -456,6 +485,10 @@ def parse_locale_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_typed_job(spark, data_dir)
 
 
+def ticker_risk_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticker_risk_profile(read_table(spark, data_dir, BARS))
+
+
 def listing_duplicate_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_duplicate_tickers(read_table(spark, data_dir, LISTING))
 
@@ -671,6 +704,17 @@ SELECT * FROM latest WHERE close IS NOT NULL AND close > 0 AND NOT (high IS NOT
 
 
 
+TICKER_RISK_PROFILE_SQL = f"""
+WITH d AS (SELECT symbol, {_LOCAL_DATE.format(c='date')} AS Data, arg_max(close, date) AS close FROM ({BARS_CLEAN_SQL}) GROUP BY ALL),
+r AS (SELECT symbol, Data, close / lag(close) OVER w - 1 AS r, 1 - close / max(close) OVER w AS queda
+      FROM d WINDOW w AS (PARTITION BY symbol ORDER BY Data)),
+m AS (SELECT *, CASE WHEN r IS NOT NULL THEN avg(r) OVER (PARTITION BY Data) END AS m FROM r)
+SELECT symbol AS Ticker, count(r) AS retornos, stddev_samp(r) * sqrt(252) AS volatilidade,
+       CASE WHEN count(r) >= 2 AND min(m) < max(m) THEN covar_pop(r, m) / var_pop(m) END AS beta, max(queda) AS queda_maxima
+FROM m GROUP BY symbol
+"""
+
+
 def _locale_sql(col: str, typ: str) -> str:
     t = f"trim(regexp_replace(trim(regexp_replace(trim({col}), '^R\\$', '')), '%$', ''))"
     return (

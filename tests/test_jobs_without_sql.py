@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lagoa.plans import catalog, census, market
+from lagoa.operators import aggregates
+from lagoa.plans import catalog, census, market, quality
 from tests.helpers import data_dir, duck
 from tests.test_operators import _components
 
@@ -108,3 +109,47 @@ def test_resident_estimates_cover_suppressed_tracts(spark):
 def test_sort_collated_positions(spark):
     rows = catalog.sort_collated_job(spark, data_dir("sf0.001")).orderBy("posicao").collect()
     assert [r.posicao for r in rows] == list(range(len(rows)))
+
+
+def test_suggested_categories_beat_the_most_frequent_one(spark):
+    d = data_dir("sf0.1")
+    produto, categoria = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("produto", "categoria"))
+    known = produto.join(categoria, produto.ID_CATEGORIA == categoria.IDCATEGORIA, "left_semi")
+    train, held = known.filter("IDPRODUTO % 10 != 0"), known.filter("IDPRODUTO % 10 = 0")
+    rows = catalog.suggest_category(held, catalog.fit_category_model(train)).collect()
+    usual = train.groupBy("ID_CATEGORIA").count().orderBy("count", ascending=False).first()[0]
+    right = sum(r.ID_CATEGORIA == r.categoria_sugerida for r in rows)
+    assert len(rows) >= 1000
+    assert right >= sum(r.ID_CATEGORIA == usual for r in rows) + 0.05 * len(rows)
+
+
+def test_every_orphan_gets_an_existing_category(spark):
+    d = data_dir("odd")
+    orphans = catalog.catalog_orphans_job(spark, d).select("IDSK").collect()
+    rows = catalog.product_category_suggestion_job(spark, d).collect()
+    existing = {r.IDCATEGORIA for r in spark.read.parquet(f"{d}/categoria.parquet").collect()}
+    assert Counter(r.IDSK for r in rows) == Counter(r.IDSK for r in orphans)
+    assert {r.categoria_sugerida for r in rows} <= existing
+    produto, categoria = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("produto", "categoria"))
+    unlabelled = produto.filter("ID_CATEGORIA is null")
+    assert {r[1] for r in catalog.product_category_suggestion(unlabelled, categoria).collect()} == {min(existing)}
+
+
+def test_table_profile_counts(spark):
+    d = data_dir("sf0.01")
+    con = duck(d)
+    rows = quality.table_profile_job(spark, d).collect()
+    assert len({(r.tabela, r.coluna) for r in rows}) == len(rows)
+    for r in rows:
+        c, text = f'"{r.coluna}"', r.vazios is not None
+        blank = f"count_if(trim({c}, ' ') = '')" if text else "null"
+        n, nulls, blanks, different = con.execute(f"SELECT count(*), count_if({c} IS NULL), {blank}, count(DISTINCT {c}) FROM {r.tabela}").fetchone()
+        assert (r.linhas, r.nulos, r.vazios) == (n, nulls, blanks)
+        assert abs(r.distintos - different) <= 0.05 * different
+
+
+def test_column_profile_of_blank_and_equal_values(spark):
+    df = spark.createDataFrame([("", 0.0, None), ("  ", -0.0, None), (None, None, None), ("a", 1.0, None)], "t string, x double, n int")
+    rows = {r.coluna: tuple(r)[2:] for r in aggregates.column_profile(df, "t").collect()}
+    assert rows == {"t": (4, 1, 2, 3), "x": (4, 1, None, 2), "n": (4, 4, None, 0)}
+    assert {tuple(r)[2:] for r in aggregates.column_profile(df.limit(0), "t").select("*").collect()} == {(0, 0, 0, 0), (0, 0, None, 0)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lagoa.operators import aggregates, joins
 from lagoa.operators.dedup import latest_per_key, one_row_per_key
 from lagoa.operators.graph import connected_components
-from lagoa.operators.windows import change_runs, top_k_per_group
+from lagoa.operators.windows import change_runs, count_below, highest_so_far_chunked, top_k_per_group
 from tests.helpers import plan_text
 
 
@@ -202,3 +202,19 @@ def test_measures_are_copied_as_rounded_floats(spark):
     rows = spark.createDataFrame([("3,126",), ("12",), ("X",), (None,)], "v string")
     got = [r.w for r in cast_round_columns(rows, {"v": "w"}).collect()]
     assert [None if x is None else round(x, 4) for x in got] == [3.13, 12.0, None, None]
+
+
+def test_count_below_ranks_every_row(spark):
+    values = [None, None, *(random.Random(3).randrange(400) for _ in range(3000))]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int").repartition(5)
+    keys = sorted(-1 if v is None else v for v in values)
+    below = {k: keys.index(k) for k in set(keys)}
+    rows = count_below(df, "v", "n").collect()
+    assert Counter((r.id, r.n) for r in rows) == Counter((i, below[-1 if v is None else v]) for i, v in enumerate(values))
+
+
+def test_highest_so_far_carries_over_chunks(spark):
+    values = [3, 1, 5, None, 2, 4, 9, 1]
+    df = spark.createDataFrame([("a", i, v, i // 2) for i, v in enumerate(values)] + [("b", 0, 1, 0)], "k string, o int, v int, c int")
+    rows = highest_so_far_chunked(df, "k", "o", "v", "top", "c").orderBy("k", "o").collect()
+    assert [r.top for r in rows] == [3, 3, 5, 5, 5, 5, 9, 9, 1]
