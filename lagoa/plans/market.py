@@ -30,7 +30,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagoa.functions.dates import SAO_PAULO, local_date
@@ -426,44 +426,51 @@ def write_quotes_table(history_with_delivery: DataFrame, table: str) -> DataFram
     return out.sparkSession.table(table)
 
 
+def _affected_months(ends: DataFrame, fresh: DataFrame) -> list[dt.date]:
+    """Months that hold delivered bars, and those where a symbol's next bar follows
+    them: its previous close may change."""
+    delivered = fresh.select("Ticker", "mes", F.lit(True).alias("_novo")).distinct()
+    known = ends.select("Ticker", "mes").join(delivered, ["Ticker", "mes"], "full")
+    after = F.lag("_novo").over(Window.partitionBy("Ticker").orderBy("mes"))
+    return [r.mes for r in known.withColumn("_depois", after).filter("_novo or _depois").select("mes").distinct().collect()]
+
+
 def merge_quotes(spark: SparkSession, table: str, delivery: DataFrame, profiles: DataFrame, zone: str = SAO_PAULO) -> int:
     """Merge a delivery of raw bars into the quotes table by (Ticker, instante).
 
     A delivered bar replaces the stored row when it is newer (greater
     delivery instant) and is inserted when new.  Previous close and change are
-    recomputed for the symbols the delivery touches; only the month
-    partitions holding changed rows are rewritten (dynamic partition
-    overwrite).  Merging the same delivery again changes nothing.  Returns
-    the number of rows written.
+    recomputed for the symbols that the delivery touches, in the months that it
+    can affect; of other months only each symbol's last close is read.  Only
+    month partitions holding changed rows are rewritten (dynamic partition
+    overwrite).  Merging the same delivery again changes nothing.  Rows of other
+    months keep the sector that they were written with.  Returns the number of
+    rows written.
     """
-    from lagoa.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     if not spark.catalog.tableExists(table):
-        first = quotes_full_history(delivery, profiles, zone, keep_delivery=True).checkpoint()
-        write_quotes_table(first, table)
-        return first.count()
-    stored = spark.table(table)
+        return write_quotes_table(quotes_full_history(delivery, profiles, zone, keep_delivery=True), table).count()
+    stored, folder = spark.table(table), work_folder(spark, "quotes-merge")
     fresh = quote_values(latest_per_key(delivery, ["symbol", "date"], ["ingested_at"]), zone)
+    fresh = save(fresh.withColumn("mes", F.trunc("Data", "month")), folder, "delivered")
     touched = fresh.select("Ticker").distinct()
-    stored_touched = join_semi(stored, touched, "Ticker", "Ticker")
-    base_cols = [c for c in fresh.columns]
-    candidates = stored_touched.select(*base_cols).unionByName(fresh).withColumn(BLOCK, time_block("instante"))
-    winners = latest_per_key(candidates.repartition("Ticker", BLOCK), ["Ticker", BLOCK, "instante"], ["entregue_em"])
-    recomputed = join_left_using(with_previous_close(winners), ticker_sectors(profiles), "Ticker")
-    recomputed = recomputed.withColumn("mes", F.trunc("Data", "month")).select(*stored.columns)
-    old = stored_touched.select(*stored.columns)
-    changed = recomputed.exceptAll(old)
-    months = changed.select("mes").distinct()
-    months_touched = months.checkpoint()
-    if months_touched.isEmpty():
+    ends = join_semi(stored, touched, "Ticker", "Ticker").groupBy("Ticker", "mes")
+    ends = save(ends.agg(F.max("instante").alias("instante"), F.max_by("Fechamento", "instante").alias("Fechamento")), folder, "month-ends")
+    months = _affected_months(ends, fresh)
+
+    old = join_semi(stored.filter(F.col("mes").isin(months)), touched, "Ticker", "Ticker")
+    rows = old.select(*fresh.columns).unionByName(fresh).unionByName(ends.filter(~F.col("mes").isin(months)), allowMissingColumns=True)
+    blocked = rows.withColumn(BLOCK, time_block("instante")).repartition("Ticker", BLOCK)
+    winners = with_previous_close(latest_per_key(blocked, ["Ticker", BLOCK, "instante"], ["entregue_em"]))
+    recomputed = join_left_using(winners.filter(F.col("mes").isin(months)), ticker_sectors(profiles), "Ticker")
+    recomputed = save(recomputed.select(*stored.columns), folder, "recomputed")
+    changed = [r.mes for r in recomputed.exceptAll(old.select(*stored.columns)).select("mes").distinct().collect()]
+    if not changed:
         return 0
-    keep = join_semi(stored, months_touched, "mes", "mes").join(touched, "Ticker", "left_anti").select(*stored.columns)
-    new_rows = join_semi(recomputed, months_touched, "mes", "mes")
-    rewrite = keep.unionByName(new_rows).checkpoint()
-    n = rewrite.count()
+    others = stored.filter(F.col("mes").isin(changed)).join(touched, "Ticker", "left_anti").select(*stored.columns)
+    # The table is an input too, so its new partitions are complete before they replace the old ones.
+    rewrite = save(others.unionByName(recomputed.filter(F.col("mes").isin(changed))), folder, "partitions")
     rewrite.write.insertInto(table, overwrite=True)
-    return n
+    return rewrite.count()
 
 
 # ---------------------------------------------------------------- jobs
