@@ -49,6 +49,14 @@ def test_typed_load_quarantines_bad_lines(spark, scratch_dir):
     assert any(r.IDCATEGORIA is None and r.NOME == "Sem id" for r in rows.collect())
 
 
+def test_quarantined_line_keeps_its_quoting(spark, scratch_dir):
+    from lagoa.schemas import CATEGORIA
+
+    path = _write(os.path.join(scratch_dir, "cat.csv"), 'IDCATEGORIA,NOME\nx,"a, ""b"""\ny,\nz, solto \n')
+    _, bad = csv_io.typed_csv_load(spark, path, CATEGORIA)
+    assert sorted(r.linha for r in bad.collect()) == ['x,"a, ""b"""', "y,", "z, solto "]
+
+
 def test_profile_rows_reads_objects_and_ignores_error_texts(spark):
     # Made-up provider document for the test.
     doc = json.dumps({"A": {"sectorDisp": "E"}, "B": "not found", "C": {}, "D": None})
