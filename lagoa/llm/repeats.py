@@ -12,6 +12,9 @@ one phrase only.
 * The dictionary (one copy of each phrase) is needed only where different phrases
   share a trigger.  Its suffixes are sorted there, and neighbours that agree in
   ``min_bytes`` bytes are repeats.
+* At the edges of a passage that very many documents hold, more phrases share a
+  trigger than one task should sort.  Their strings are hashed and counted
+  instead, which spreads over all tasks.
 
 Phrases travel as arrays, one row per batch and target partition, and copies
 within a batch are settled in the batch and sent on once, so a passage that very
@@ -38,7 +41,7 @@ _SLICE = 1 << 17
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 _PHRASES = "part int, trigger array<long>, phrase array<long>, doc array<long>, start array<int>, strings array<int>, again array<boolean>"
-_FOUND = "doc_id long, start array<int>, strings array<int>, trigger array<long>"
+_FOUND = "doc_id long, start array<int>, strings array<int>, trigger array<long>, crowded boolean"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,14 +53,11 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h
 
 
-def parse(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> dict[str, np.ndarray]:
-    """Phrases of the texts in ``data``: ``trigger`` and ``phrase`` (hashes of
-    the trigger and of the whole phrase), ``row`` (the text's number), ``start``
-    (in the text) and ``strings`` (how many strings of ``min_bytes`` start in it)."""
+def window_hashes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the grams that triggers are picked from, and of the strings of
+    ``min_bytes`` bytes, by the place where they start in ``data``."""
     count = len(data) - min_bytes + 1
-    if count <= 0:
-        return {k: np.zeros(0, np.int64) for k in ("trigger", "phrase", "row", "start", "strings")}
-    gram = 1 << ((min_bytes // 3).bit_length() - 1)
+    gram = gram_bytes(min_bytes)
     half = 1 << (min_bytes.bit_length() - 1)
     width, hashes = 1, data.astype(np.uint64) + np.uint64(1)
     while width < half:
@@ -65,10 +65,23 @@ def parse(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> dict[str, np
         width *= 2
         if width == gram:
             grams = hashes
-    whole = _mix(hashes[:count], hashes[min_bytes - half : min_bytes - half + count])
+    return grams, _mix(hashes[:count], hashes[min_bytes - half : min_bytes - half + count])
+
+
+def gram_bytes(min_bytes: int) -> int:
+    return 1 << ((min_bytes // 3).bit_length() - 1)
+
+
+def parse(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> dict[str, np.ndarray]:
+    """Phrases of the texts in ``data``: ``trigger`` and ``phrase`` (hashes of
+    the trigger and of the whole phrase), ``row`` (the text's number), ``start``
+    (in the text) and ``strings`` (how many strings of ``min_bytes`` start in it)."""
+    if len(data) < min_bytes:
+        return {k: np.zeros(0, np.int64) for k in ("trigger", "phrase", "row", "start", "strings")}
+    grams, whole = window_hashes(data, min_bytes)
     # The trigger of a string is its gram with the smallest hash, the first of equal ones.
     smallest = (_mix(grams, grams) & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(grams), dtype=np.uint64)
-    width, window = 1, min_bytes - gram + 1
+    width, window = 1, min_bytes - gram_bytes(min_bytes) + 1
     while 2 * width <= window:
         smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
@@ -111,14 +124,14 @@ def _lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, kind))
 
 
-def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, trigger: np.ndarray | None) -> pa.Table:
+def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, trigger: np.ndarray | None, crowded: bool = False) -> pa.Table:
     order = np.argsort(doc, kind="stable")
     doc = doc[order]
     ends = np.append(np.flatnonzero(np.diff(doc)) + 1, len(doc))[: len(doc) and None]
     triggers = pa.nulls(len(ends), pa.list_(pa.int64())) if trigger is None else _lists(ends, trigger[order], pa.int64())
     return pa.table(
-        [pa.array(doc[ends - 1], pa.int64()), _lists(ends, start[order], pa.int32()), _lists(ends, strings[order], pa.int32()), triggers],
-        names=["doc_id", "start", "strings", "trigger"],
+        [pa.array(doc[ends - 1], pa.int64()), _lists(ends, start[order], pa.int32()), _lists(ends, strings[order], pa.int32()), triggers, pa.array([crowded] * len(ends), pa.bool_())],
+        names=["doc_id", "start", "strings", "trigger", "crowded"],
     )
 
 
@@ -157,23 +170,28 @@ def _parse_batches(parts: int, min_bytes: int):
     return run
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Phrases that occur again (``trigger`` null), and one of each phrase that
-    shares its trigger with a different one where that can matter."""
-    trigger, phrase, doc, start, strings, again = (
-        table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trigger", "phrase", "doc", "start", "strings", "again")
-    )
-    order, first, size = _kinds(trigger, phrase)
-    repeated = (size > 1) | np.logical_or.reduceat(again[order], first) if len(order) else np.zeros(0, bool)
-    whole = order[np.repeat(repeated, size)]
-    one = order[first]
-    new = np.append(True, np.diff(trigger[one]) != 0)[: len(one)]
-    group = np.cumsum(new) - 1
-    mixed = (np.bincount(group) > 1) & (np.bincount(group, ~repeated) > 0) if len(one) else np.zeros(0, bool)
-    asked = one[mixed[group]]
-    return pa.concat_tables(
-        [_per_document(doc[whole], start[whole], strings[whole], None), _per_document(doc[asked], start[asked], strings[asked], trigger[asked])]
-    )
+def _settle(min_bytes: int, dictionary_bytes: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Phrases that occur again (``trigger`` null), and one of each phrase that
+        shares its trigger with a different one where that can matter; ``crowded``
+        if those with this trigger hold more text than one task should sort."""
+        trigger, phrase, doc, start, strings, again = (
+            table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trigger", "phrase", "doc", "start", "strings", "again")
+        )
+        order, first, size = _kinds(trigger, phrase)
+        repeated = (size > 1) | np.logical_or.reduceat(again[order], first) if len(order) else np.zeros(0, bool)
+        whole = order[np.repeat(repeated, size)]
+        found = [_per_document(doc[whole], start[whole], strings[whole], None)]
+        one = order[first]
+        group = np.cumsum(np.append(True, np.diff(trigger[one]) != 0)[: len(one)]) - 1
+        mixed = (np.bincount(group) > 1) & (np.bincount(group, ~repeated) > 0)
+        crowded = np.bincount(group, strings[one] + min_bytes) > dictionary_bytes
+        for many in (False, True):
+            asked = one[(mixed & (crowded == many))[group]]
+            found.append(_per_document(doc[asked], start[asked], strings[asked], trigger[asked], many))
+        return pa.concat_tables(found)
+
+    return run
 
 
 def _dictionary(min_bytes: int):
@@ -228,6 +246,22 @@ def _compare(min_bytes: int):
     return run
 
 
+def _strings(min_bytes: int):
+    """Every string of the phrases, as a hash with its place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (piece for whole in batches for piece in slices(whole, "text", _SLICE)):
+            data, offsets = flat_bytes(batch.column("text"))
+            strings = np.diff(offsets) - min_bytes + 1
+            row = np.repeat(np.arange(len(strings)), strings)
+            inner = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            hashes = window_hashes(data, min_bytes)[1][offsets[row] + inner].view(np.int64)
+            columns = [hashes, batch.column("doc_id").to_numpy()[row], (batch.column("start").to_numpy()[row] + inner).astype(np.int32)]
+            yield pa.record_batch([pa.array(x) for x in columns], names=["string", "doc_id", "start"])
+
+    return run
+
+
 def _merged(min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranges of bytes that the strings cover, as sorted (start, end) without overlap."""
@@ -246,7 +280,7 @@ def _merged(min_bytes: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
     """``doc_id`` and ``spans`` (sorted ranges of UTF-8 bytes, end exclusive) of
     each document that holds a string of ``min_bytes`` bytes which also starts
     anywhere else, in another document or the same one.
@@ -254,6 +288,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     ``doc_id`` must name one text: a row that is repeated whole is a copy like
     any other.  A row without ``doc_id`` counts as a copy of others, but has no
     spans of its own.  Null and shorter texts have none either.
+    ``dictionary_bytes`` is the text whose suffixes one task sorts; it changes how
+    the work is dealt out, not the result.
     """
     if min_bytes < 24:
         raise ValueError("min_bytes must be 24 at least")
@@ -266,26 +302,34 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     local = local.groupBy(F.col("x.doc").alias("doc_id")).agg(
         F.collect_list("x.start").alias("start"), F.collect_list("x.strings").alias("strings")
     )
-    settled = save(phrases.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_settle, _FOUND), folder, "settled")
+    settled = save(phrases.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_settle(min_bytes, dictionary_bytes), _FOUND), folder, "settled")
     asked = settled.filter("trigger is not null and doc_id >= 0")
     gathered = [F.flatten(F.collect_list(c)).alias(c) for c in ("start", "strings", "trigger")]
-    size = asked.agg(F.sum(F.aggregate("strings", F.lit(0), lambda a, x: a + x + min_bytes))).first()[0] or 0
-    phrase_texts = texts.join(asked.groupBy("doc_id").agg(*gathered), "doc_id").mapInArrow(
-        _dictionary(min_bytes), "trigger long, doc_id long, start int, text binary"
-    )
-    share = F.pmod("trigger", F.lit(-(-size // DICTIONARY_BYTES) + 15)).alias("share")
-    compared = phrase_texts.groupBy(share).applyInArrow(_compare(min_bytes), _FOUND)
+
+    def texts_of(phrases: DataFrame) -> DataFrame:
+        wanted = phrases.groupBy("doc_id").agg(*gathered)
+        return texts.join(wanted, "doc_id").mapInArrow(_dictionary(min_bytes), "trigger long, doc_id long, start int, text binary")
+
+    size = F.sum(F.aggregate("strings", F.lit(0), lambda a, x: a + x + min_bytes))
+    size, crowded = asked.agg(size, F.max("crowded")).first()
+    share = F.pmod("trigger", F.lit(-(-(size or 0) // dictionary_bytes) + 15)).alias("share")
+    compared = texts_of(asked.filter("not crowded")).groupBy(share).applyInArrow(_compare(min_bytes), _FOUND)
     found = settled.filter("trigger is null").unionByName(compared).select("doc_id", "start", "strings").unionByName(local)
+    if crowded:
+        strings = save(texts_of(asked.filter("crowded")).mapInArrow(_strings(min_bytes), "string long, doc_id long, start int"), folder, "strings")
+        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        starts = strings.join(repeated, "string", "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("start"))
+        found = found.unionByName(starts.withColumn("strings", F.transform("start", lambda _: F.lit(1))))
     ranges = found.filter("doc_id >= 0").groupBy("doc_id").agg(*gathered[:2])
     return save(ranges.mapInArrow(_merged(min_bytes), "doc_id long, spans array<struct<start:int,end:int>>"), folder, "spans")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
     """``docs`` with ``spans`` (see :func:`repeated_spans`; empty if there are
     none) and ``kept``, the text's UTF-8 bytes outside them.  The cut is made on
     bytes, so it can fall inside a character; a null text has empty ``kept``.
     Columns of these names in ``docs`` are replaced."""
-    spans = repeated_spans(docs, min_bytes).withColumnRenamed("doc_id", "_id")
+    spans = repeated_spans(docs, min_bytes, dictionary_bytes).withColumnRenamed("doc_id", "_id")
     joined = docs.drop("spans", "kept").join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     cut = F.aggregate(
