@@ -196,3 +196,14 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
         "a/two.py": ("MIT", "a"), "d/three.py": (None, None), None: (None, None), "a/b/own.py": ("GPL-3.0-only", "a/b/own.py"),
     }
     assert licenses.scan_licenses(table.limit(0)).count() == 0
+
+
+def test_own_terms_are_never_replaced_by_the_folders(spark):
+    """The company's terms are made up."""
+    texts = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0", "Released under the ISC License": "ISC",
+        "Licensed under the Acme Company Terms": None, "Licensed as the LICENSE file says": "MIT", "All rights reserved.": "MIT",
+    }
+    files = [(f"a/{i}", text) for i, text in enumerate(texts)] + [("a/LICENSE", "Released under the MIT License")]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [found[f"a/{i}"] for i in range(len(texts))] == list(texts.values())
