@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or from their folders.
 
-Lines and paragraphs of a file are compared with the usual notices by the cosine of
-sparse TF-IDF vectors.  Word weights come from these templates, so a file's licence does
+Lines, paragraphs and the leading comment of a file, and licence files as a whole,
+are compared with the usual notices and full licence texts by the cosine of sparse
+TF-IDF vectors.  Word weights come from these templates, so a file's licence does
 not depend on the other files.  A file without a notice of its own takes the
 licence of the nearest folder above it that has a licence file.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ _POINTS = r"\b(LICEN[SC]E|COPYING)\b(\.\w+)?|(?i)\blicen[sc]e\s+file\b"
 _TAG = r"SPDX-License-Identifier:\s*(\(?[\w.+-]+\)?(?: (?:AND|OR|WITH) \(?[\w.+-]+\)?)*)"
 #: Lines that name a holder only; they differ from file to file.
 _HOLDER = r"(?im)^(?!.*licen[sc]).*(copyright|\(c\)|©).*\d{4}.*$"
+_COMMENT_LINE = r"^\s*($|#|//|/?\*|--|;|%|dnl\b|rem\b|\.\.)"
+_COMMENT_BLOCK = r'\A(?:\s*#![^\n]*)?\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?""")'
 
 
 def _usual_notices() -> list[tuple[str | None, str]]:
@@ -90,6 +94,11 @@ def _usual_notices() -> list[tuple[str | None, str]]:
 NOTICES = _usual_notices()
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Full licence texts by SPDX identifier, as far as telling them apart needs."""
+    return [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+
 def _vectors(templates: list[tuple[str | None, str]]) -> tuple[list[tuple[str, float, list[tuple[int, float]]]], float]:
     """Each word with its weight and its share in the templates that have it, and
     the weight of a word that none has."""
@@ -105,19 +114,25 @@ def _vectors(templates: list[tuple[str | None, str]]) -> tuple[list[tuple[str, f
     return [(w, weight[w], shares[w]) for w in sorted(weight)], math.log(len(templates) + 1) + 1
 
 
-def _passages() -> Column:
+def _passages(name: Column) -> Column:
     """What is compared of a text: ``passage``, and whether it ``states`` terms even
     if it resembles no template."""
     text = F.regexp_replace("text", "\r\n?", "\n")
     lines = F.split(text, "\n")
     bare = F.regexp_replace(text, _HOLDER, "")
+    code = F.array_position(F.transform(lines, lambda x: x.rlike("(?i)" + _COMMENT_LINE)), False)
+    comment = F.array_join(F.slice(lines, F.lit(1), F.when(code == 0, F.size(lines)).otherwise(code.cast("int") - 1)), "\n")
+    comments = F.array(*[F.regexp_replace(c, _HOLDER, "") for c in (comment, F.regexp_extract(text, _COMMENT_BLOCK, 0))])
+    whole = F.when(name.rlike(LICENSE_FILE), F.array(bare)).otherwise(F.array().cast("array<string>"))
+
     def marked(values: Column, states) -> Column:
         return F.transform(F.filter(values, lambda x: x.rlike(_STEM)), lambda x: F.struct(x.alias("passage"), states(x).alias("states")))
 
     paragraphs = F.split(bare, r"\n[^\p{L}\p{N}\n]*\n")
     return F.concat(
-        marked(lines, lambda x: F.lit(False)),
+        marked(F.concat(lines, comments), lambda x: F.lit(False)),
         marked(paragraphs, lambda x: x.rlike(_STATES) & ~x.rlike(_POINTS)),
+        marked(whole, lambda x: F.lit(True)),
     )
 
 
@@ -130,7 +145,7 @@ def own_licenses(files: DataFrame, templates: list[tuple[str | None, str]], min_
     words, rarest = _vectors(templates)
     table = F.broadcast(spark.createDataFrame(words, "word string, weight double, shares array<struct<template int, share double>>"))
     names = F.broadcast(spark.createDataFrame([(i, name) for i, (name, _) in enumerate(templates)], "template int, license string"))
-    found = files.filter(F.col("text").rlike(_STEM)).select("path", F.explode(_passages()).alias("p"))
+    found = files.filter(F.col("text").rlike(_STEM)).select("path", F.explode(_passages(F.element_at(F.split("path", "/"), -1))).alias("p"))
     found = found.select("path", "p.*").select("*", F.md5("passage").alias("id"), F.regexp_extract("passage", _TAG, 1).alias("tag"))
     found = save(found, work_folder(spark, "licenses"), "passages")
     # Notices repeat from file to file; each is compared once.
@@ -161,7 +176,7 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str | None, str]] | None
     """``files`` (``path`` with ``/`` between folders, ``text``, ...) without the
     text, with ``license``, ``cosine`` (null if inherited) and ``license_from``: the
     file itself, or the folder whose licence file settles it.  ``notices`` replace
-    the usual ones.
+    the usual notices and licence texts.
 
     A file that nothing settles has nulls there, and so has one without a path.  A
     file or folder with terms that resemble no template has no ``license``, and
@@ -171,7 +186,7 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str | None, str]] | None
     replaced.
     """
     files = files.drop("license", "cosine", "license_from")
-    templates = NOTICES if notices is None else notices
+    templates = NOTICES + license_texts() if notices is None else notices
     own = own_licenses(files.filter("path is not null and text is not null"), templates, min_cosine)
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")

@@ -207,3 +207,16 @@ def test_own_terms_are_never_replaced_by_the_folders(spark):
     files = [(f"a/{i}", text) for i, text in enumerate(texts)] + [("a/LICENSE", "Released under the MIT License")]
     found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert [found[f"a/{i}"] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licence_files_and_headers_are_compared_as_a_whole(spark):
+    """The holders are made up."""
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2019 Some One\n\n{text}", name) for name, text in licenses.license_texts()]
+    gpl = (
+        "/* list.c - lists\n * Copyright (C) 2011 Some One\n *\n * This program is free software; you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n"
+        " * (at your option) any later version.\n */\nint x;"
+    )
+    files += [("a.c", gpl, "GPL-2.0-or-later"), ("b.c", "// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", "Apache-2.0 OR MIT")]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()
+    assert [r for r in found if r.license != r.expected] == []
