@@ -3,10 +3,10 @@
 Documents become pieces of at most ``capacity`` tokens.  As lengths are whole
 numbers up to ``capacity``, the corpus enters the packing as a histogram of at
 most ``capacity`` counts, however large it is.  Bin completion fills one
-sequence after another around the largest piece left: branch and bound looks for
-the filling that wastes least, starting from the best fit, and the filling found
-is used as often as its pieces last.  Every piece then finds its place from its
-length and its rank among the pieces of that length.
+sequence after another around the largest piece left, and a filling is used as
+often as its pieces last.  Branch and bound looks for the plan with fewest
+sequences, starting from best fit decreasing.  Every piece then finds its place
+from its length and its rank among the pieces of that length.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: Nodes that the search for one filling visits before it takes the best so far.
 SEARCH_NODES = 20_000
+#: Partial plans that the search for a better plan visits, and nodes for each filling it tries.
+PLAN_NODES = 3_000
+BRANCH_NODES = 300
 #: Words whose tokens a worker remembers.
 CACHED_WORDS = 300_000
 #: Text whose pieces are passed on at once.
@@ -146,22 +149,81 @@ def best_filling(gap: int, sizes: list[int], left: list[int], nodes: int = SEARC
     return best
 
 
-def plan_fillings(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """Fillings as (times, lengths) that use up the histogram (length to count)."""
-    left = dict(histogram)
-    plan = []
+Plan = list[tuple[int, list[int]]]
+
+
+def _take(left: dict[int, int], filling: list[int]) -> tuple[int, dict[int, int]]:
+    """How often ``filling`` can be used, and what is left then."""
+    times = min(left[s] // filling.count(s) for s in set(filling))
+    rest = left | {s: left[s] - times * filling.count(s) for s in set(filling)}
+    return times, {s: n for s, n in rest.items() if n}
+
+
+def _fill_largest(left: dict[int, int], capacity: int, without: int = 0, nodes: int = SEARCH_NODES) -> list[int]:
+    """The best filling around the largest piece, with no other piece of length ``without``."""
+    largest = max(left)
+    others = left | {largest: left[largest] - 1}
+    sizes = sorted((s for s, n in others.items() if n and s <= capacity - largest and s != without), reverse=True)
+    return [largest, *best_filling(capacity - largest, sizes, [others[s] for s in sizes], nodes)]
+
+
+def best_fit_decreasing(histogram: dict[int, int], capacity: int) -> Plan:
+    """Every piece, from the longest on, goes where it leaves least room.  Sequences
+    with equal contents are handled together."""
+    groups: list[tuple[int, int, list[int]]] = []
+    for size in sorted(histogram, reverse=True):
+        n, kept = histogram[size], []
+        for room, times, filling in sorted(groups):
+            each = room // size
+            if n and each:
+                full = min(times, n // each)
+                more = n - full * each if full < times else 0
+                kept += [(room - k * size, t, filling + [size] * k) for k, t in ((each, full), (more, 1)) if k and t]
+                n -= full * each + more
+                times -= full + (more > 0)
+            if times:
+                kept.append((room, times, filling))
+        each = capacity // size
+        kept += [(capacity - k * size, t, [size] * k) for k, t in ((each, n // each), (n % each, 1)) if k and t]
+        groups = kept
+    return [(times, filling) for _, times, filling in groups]
+
+
+def plan_fillings(histogram: dict[int, int], capacity: int) -> Plan:
+    """Fillings as (times, lengths) that use up the histogram (length to count).
+
+    The better of best fit decreasing and of always taking the filling that wastes
+    least is the first incumbent.  Unless it meets the lower bound, branch and bound
+    tries other fillings around each largest piece, up to ``PLAN_NODES`` of them."""
+    greedy, left = [], {s: n for s, n in histogram.items() if n}
+    tokens = sum(s * n for s, n in left.items())
+    # No two pieces longer than half a sequence share one.
+    bound = max(-(-tokens // capacity), sum(n for s, n in left.items() if 2 * s > capacity))
+    start = left
     while left:
-        largest = max(left)
-        left[largest] -= 1
-        sizes = sorted((s for s, n in left.items() if n and s <= capacity - largest), reverse=True)
-        filling = [largest, *best_filling(capacity - largest, sizes, [left[s] for s in sizes])]
-        left[largest] += 1
-        times = min(left[s] // filling.count(s) for s in set(filling))
-        plan.append((times, filling))
-        for s in filling:
-            left[s] -= times
-        left = {s: n for s, n in left.items() if n}
-    return plan
+        filling = _fill_largest(left, capacity)
+        times, left = _take(left, filling)
+        greedy.append((times, filling))
+    best = min(greedy, best_fit_decreasing(start, capacity), key=lambda plan: sum(n for n, _ in plan))
+    fewest, seen = sum(n for n, _ in best), 0
+    stack = [(0, tokens, start, None)]
+    while stack and fewest > bound and seen < PLAN_NODES:
+        used, tokens, left, chosen = stack.pop()
+        seen += 1
+        if used + -(-tokens // capacity) >= fewest:
+            continue
+        if not left:
+            fewest, best = used, []
+            while chosen:
+                chosen, last = chosen
+                best.append(last)
+            continue
+        first = _fill_largest(left, capacity, nodes=BRANCH_NODES)
+        fillings = [first] + [_fill_largest(left, capacity, s, BRANCH_NODES) for s in dict.fromkeys(first[1:])]
+        for filling in sorted(fillings, key=sum):
+            times, rest = _take(left, filling)
+            stack.append((used + times, tokens - times * sum(filling), rest, (chosen, (times, filling))))
+    return best
 
 
 class Places:

@@ -66,6 +66,27 @@ def test_fillings_waste_nothing_that_can_be_used():
     assert sorted(packing.best_filling(9, [8, 5, 2], [1, 1, 2])) == [2, 2, 5]
 
 
+def test_plans_are_no_worse_than_best_fit_decreasing():
+    r = random.Random(3)
+    cases = [{345: 360, 216: 180, 97: 240}] + [{r.randint(1, 1024): r.randint(1, 300) for _ in range(r.randint(1, 12))} for _ in range(20)]
+    for histogram in cases:
+        rooms: list[int] = []
+        for size in sorted(Counter(histogram).elements(), reverse=True):
+            at = min((i for i, room in enumerate(rooms) if room >= size), key=rooms.__getitem__, default=None)
+            if at is None:
+                rooms.append(1024 - size)
+            else:
+                rooms[at] -= size
+        plan = packing.plan_fillings(histogram, 1024)
+        packed = Counter()
+        for times, filling in plan:
+            assert sum(filling) <= 1024
+            packed.update({s: times * n for s, n in Counter(filling).items()})
+        assert packed == histogram
+        assert sum(n for n, _ in packing.best_fit_decreasing(histogram, 1024)) == len(rooms)
+        assert sum(n for n, _ in plan) <= len(rooms)
+
+
 def test_token_counts_use_the_cache(spark, docs, empty, scratch_dir):
     cache = os.path.join(scratch_dir, "cache")
     expected = Counter((i, len(Tokenizer.from_file(BYTE_LEVEL).encode(t or "", add_special_tokens=False))) for i, t in enumerate(odd_texts()))
