@@ -20,8 +20,12 @@ from lagoa.storage import save, work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model is sure enough of.  It learns from the
-    labels that the documents carry; null texts and texts without a letter go."""
-    found = identify_language(docs, fit_language_model(docs))
+    labels that the documents carry; null texts and texts without a letter go.
+    Without any label nothing can be told apart, and all other texts stay."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.filter("not lang_rejected").select(*docs.columns)
 
 
