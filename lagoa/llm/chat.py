@@ -111,10 +111,13 @@ def summarise_formatted(formatted: DataFrame) -> DataFrame:
                 loss = np.array(batch.column("loss")[i].as_py(), bool)
                 turns, learnt, at = read_turns(text), [], 0
                 for start, end in zip(starts[loss].tolist(), ends[loss].tolist()):
-                    learnt.append(text[max(start, at) : end])
+                    if start > at:
+                        # Marks lie between two turns' texts, so this is another turn.
+                        learnt.append("")
+                    learnt[-1] += text[max(start, at) : end]
                     at = max(at, end)
-                # Nothing joins two turns' texts here, so an escape cannot arise between them.
-                learnt = unescape("".join(learnt))
+                # Each turn by itself: put together, the end of one and the start of the next could read as an escape.
+                learnt = "".join(map(unescape, learnt))
                 digest = hashlib.sha256("".join(f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest()
                 rows.append((len(turns), digest, len(learnt), hashlib.sha256(learnt.encode()).hexdigest(), len(text)))
             if rows:

@@ -138,7 +138,7 @@ def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, trigg
 def _parse_batches(parts: int, min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [], batch.column("doc_id").fill_null(-1).to_numpy()
+            found, ids = [], batch.column("doc_id").to_numpy()
             base = 0
             for piece in slices(batch, "text", _SLICE):
                 found.append(parse(*flat_bytes(piece.column("text")), min_bytes))
@@ -281,13 +281,11 @@ def _merged(min_bytes: int):
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """``doc_id`` and ``spans`` (sorted ranges of UTF-8 bytes, end exclusive) of
+    """``doc_id`` (each row's own, from 0) and ``spans`` (sorted ranges of UTF-8 bytes, end exclusive) of
     each document that holds a string of ``min_bytes`` bytes which also starts
     anywhere else, in another document or the same one.
 
-    ``doc_id`` must name one text: a row that is repeated whole is a copy like
-    any other.  A row without ``doc_id`` counts as a copy of others, but has no
-    spans of its own.  Null and shorter texts have none either.
+    Null and shorter texts have none.
     ``dictionary_bytes`` is the text whose suffixes one task sorts; it changes how
     the work is dealt out, not the result.
     """
@@ -303,7 +301,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes
         F.collect_list("x.start").alias("start"), F.collect_list("x.strings").alias("strings")
     )
     settled = save(phrases.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_settle(min_bytes, dictionary_bytes), _FOUND), folder, "settled")
-    asked = settled.filter("trigger is not null and doc_id >= 0")
+    asked = settled.filter("trigger is not null")
     gathered = [F.flatten(F.collect_list(c)).alias(c) for c in ("start", "strings", "trigger")]
 
     def texts_of(phrases: DataFrame) -> DataFrame:
@@ -320,7 +318,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes
         repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         starts = strings.join(repeated, "string", "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("start"))
         found = found.unionByName(starts.withColumn("strings", F.transform("start", lambda _: F.lit(1))))
-    ranges = found.filter("doc_id >= 0").groupBy("doc_id").agg(*gathered[:2])
+    ranges = found.groupBy("doc_id").agg(*gathered[:2])
     return save(ranges.mapInArrow(_merged(min_bytes), "doc_id long, spans array<struct<start:int,end:int>>"), folder, "spans")
 
 
@@ -328,9 +326,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes
     """``docs`` with ``spans`` (see :func:`repeated_spans`; empty if there are
     none) and ``kept``, the text's UTF-8 bytes outside them.  The cut is made on
     bytes, so it can fall inside a character; a null text has empty ``kept``.
-    Columns of these names in ``docs`` are replaced."""
-    spans = repeated_spans(docs, min_bytes, dictionary_bytes).withColumnRenamed("doc_id", "_id")
-    joined = docs.drop("spans", "kept").join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    Rows may lack a ``doc_id`` or share one: each counts as a document.  Columns
+    ``spans`` and ``kept`` in ``docs`` are replaced."""
+    # Saved once, so that each row keeps the number it is known by.
+    numbered = docs.drop("spans", "kept").withColumn("_row", F.monotonically_increasing_id())
+    docs = save(numbered, work_folder(docs.sparkSession, "repeats"), "documents")
+    spans = repeated_spans(docs.select(F.col("_row").alias("doc_id"), "text"), min_bytes, dictionary_bytes)
+    spans = spans.withColumnRenamed("doc_id", "_of")
+    joined = docs.join(spans, F.col("_row") == F.col("_of"), "left").drop("_row", "_of")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     cut = F.aggregate(
         "spans",

@@ -91,8 +91,10 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, top: int = TOP, pivo
 
     Both inputs have ``id`` and ``v``, an array of longs without nulls.  A vector
     with the query's own id is no candidate, and vectors of another length aren't
-    either.  Equal scores go by smaller id.
+    either.  Equal scores go by smaller id.  Rows without an id, and null or empty
+    vectors, take no part.
     """
+    queries, vectors = (table.filter("id is not null and size(v) > 0") for table in (queries, vectors))
     sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).collect()
     by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for width in {len(r.v) for r in sample}:

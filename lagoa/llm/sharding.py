@@ -23,14 +23,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     from 0), as written to shared storage.  The same rows, seed and sizes give the
     same order.
 
-    Buckets are chosen by ``doc_id``, so that column should hardly repeat; all rows
-    without one share a bucket.  Columns ``shard`` and ``slot`` in ``docs`` are
+    Buckets are chosen by ``doc_id`` and ``text``, so only rows that are equal in both
+    are sure to share one.  Columns ``shard`` and ``slot`` in ``docs`` are
     replaced.
     """
     docs = docs.drop("shard", "slot")
     size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     rows, buckets = size[0], (size[1] or 0) // bucket_bytes + 12
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket")
     # One row for each bucket, that is for each bucket_bytes of text: small enough to send to every task.
     counts = docs.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

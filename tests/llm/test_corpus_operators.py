@@ -127,6 +127,10 @@ def test_chat_is_read_back_and_masks_assistant_texts(spark):
     turns = "".join(f"{r or ''}\n{t or ''}\n" for _, _, r, t in rows[:4])
     assert found[1].turns_sha256 == hashlib.sha256(turns.encode()).hexdigest()
     assert (found[2].n_turns, found[2].loss_chars) == (1, 0)
+    # Joined first, these two would read as an escape.
+    parts = spark.createDataFrame([(7, 0, "assistant", "a <"), (7, 1, "assistant", "|| b")], table.schema)
+    read = chat.summarise_formatted(chat.format_conversations(parts, packing.read_tokenizer(BYTE_LEVEL))).first()
+    assert (read.loss_chars, read.loss_sha256) == (7, hashlib.sha256(b"a <|| b").hexdigest())
     assert chat.format_conversations(table.limit(0), packing.read_tokenizer(BYTE_LEVEL)).count() == 0
 
 
@@ -142,7 +146,10 @@ def test_shards_hold_every_row_once(docs, empty):
     assert sharding.shuffle_into_shards(empty).count() == 0
 
 
-def test_repeats_match_brute_force(docs, empty):
+def test_repeats_match_brute_force(spark, docs, empty):
+    # Ids may be negative, missing or repeated with another text.
+    ids = F.when(F.col("doc_id") == 4, None).when(F.col("doc_id") == 7, 6).otherwise(2 - F.col("doc_id"))
+    docs = docs.withColumn("doc_id", ids).cache()
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     for size in (200, 30):
         seen = Counter(t[i : i + size] for _, t in rows for i in range(len(t) - size + 1))
@@ -189,6 +196,9 @@ def test_search_is_exact(spark, spread):
         order = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
         expected |= {(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(order)}
     assert found == expected
+    unusable = spark.createDataFrame([(None, [9] * 8), (1050, []), (1100, None)], table.schema)
+    wider = table.unionByName(unusable)
+    assert {(x.query_id, x["rank"], x.vec_id, x.score) for x in search.nearest_vectors(wider.filter("id % 50 = 0"), wider).collect()} == expected
     assert search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
