@@ -7,7 +7,7 @@ more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.llm.decontaminate import find_benchmark_items
@@ -30,12 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group, once.  A document without
-    an id belongs to no group and goes."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    once = docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return once.withColumn("_copy", copy).filter("_copy = 1").select(*docs.columns)
+    """The first document of each group, whatever its id."""
+    # Saved once, so that each row keeps the number it is known by.
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()), work_folder(spark, "near-duplicates"), "documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
