@@ -25,8 +25,8 @@ SEED = 20240229
 BLOCK_WORDS = 1024
 #: Blocks are shorter where the smallest target would hold fewer of them than this.
 BLOCKS_A_SOURCE = 256
-#: Documents of a source whose places are added up in one task, on average.
-_RUN = 1 << 16
+#: Documents of a source whose places are added up together, on average.
+_RUN = 1 << 13
 
 _SPACE, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
@@ -39,8 +39,8 @@ def count_words(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
-    """``sizes`` (``source``, ``source_size``) with ``number`` (from 0, by code point,
-    null last) and ``target``, the words that the mix should take.
+    """``sizes`` (``source``, ``source_size`` and others) with ``number`` (from 0, by code
+    point, null last) and ``target``, the words that the mix should take.
 
     Weights go round by number.  With ``level`` words for each unit of weight, a source
     gets the lesser of its own share and ``repeats`` times its size.  In order of how
@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, repeats:
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("_most").over(earlier), F.lit(0))
     levels = full.withColumn("_level", left / F.sum("_weight").over(later))
     target = F.least(F.col("_most").cast("double"), F.max("_level").over(everything) * F.col("_weight"))
-    return levels.select("source", "source_size", "number", target.alias("target"))
+    return levels.select(*sizes.columns, "number", target.alias("target"))
 
 
 def apportion(targets: DataFrame, block: int, shards: int = SHARDS, repeats: int = REPEATS) -> DataFrame:
@@ -95,14 +95,13 @@ def apportion(targets: DataFrame, block: int, shards: int = SHARDS, repeats: int
     return quotas.groupBy("number").agg(in_order["quota"].alias("quotas"))
 
 
-def _places(rows: DataFrame, documents: int) -> DataFrame:
-    """``rows`` with ``place``: the words of its source that come before each document.
+def _places(rows: DataFrame) -> DataFrame:
+    """``rows`` (with the number of their source's ``documents``) with ``place``: the words of its source that come before each document.
 
     Places are added up in runs of documents with neighbouring random numbers, and the
     runs' totals, one row each, do the rest."""
-    runs = documents // _RUN + 1
-    run = F.floor(F.shiftrightunsigned("draw", 2) / F.lit((1 << 62) // runs + 1)).alias("run")
-    rows = rows.select("*", run)
+    width = F.lit(1 << 62) / (F.floor(F.col("documents") / _RUN) + 1)
+    rows = rows.withColumn("run", F.floor(F.shiftrightunsigned("draw", 2) / width)).drop("documents")
     before = Window.partitionBy("number", "run").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("number", "run").agg(F.sum("size").alias("_words"))
@@ -132,16 +131,15 @@ def mix(
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "mix")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     rows = save(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), draw), folder, "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_documents"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     sizes = save(sizes, folder, "sources")
-    targets = save(source_targets(sizes.drop("_documents"), weights, repeats), folder, "targets")
-    documents = sizes.agg(F.sum("_documents")).first()[0] or 0
+    targets = save(source_targets(sizes, weights, repeats), folder, "targets")
     smallest = targets.filter("target > 0").agg(F.min("target")).first()[0] or 0
     block = max(1, min(block_words, int(smallest) // BLOCKS_A_SOURCE))
     quotas = apportion(targets, block, shards, repeats)
     plan = save(targets.join(quotas, "number").withColumnRenamed("source", "_source"), folder, "quotas")
-    rows = rows.join(plan.select("_source", "number"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = _places(rows, documents).join(plan.drop("_source"), "number")
+    rows = rows.join(plan.select("_source", "number", "documents"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    placed = _places(rows).join(plan.drop("_source", "documents"), "number")
 
     # The source is laid out `repeats` times in a row; shard i takes the words from ends[i - 1] to ends[i].
     ends = F.transform("quotas", lambda quota: quota * block)
