@@ -90,3 +90,27 @@ def align_by_position(
     lp = row_positions(left, left_order)
     rp = row_positions(right, right_order)
     return lp.join(rp, "pos", "full").orderBy("pos")
+
+
+def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, values: Sequence[str], days: int = 32) -> DataFrame:
+    """``rows`` with ``since`` and ``values`` of the key's version that held at ``time``:
+    the one with the greatest ``since`` up to and including it.  All are NULL where no
+    version had begun.  A NULL value of that version stays NULL.
+
+    Both sides are put in one order by time, and each row takes the last version before
+    it; no range of versions is joined.  This runs in blocks of ``days`` per key, so a
+    key with very many rows spreads over tasks.  What a key brings into a block comes
+    from a table with one row per key and block.  A key has one version per ``since``.
+    """
+    version = F.struct(*(F.col(c) for c in (since, *values)))
+    begun = versions.select(F.col(key), F.col(since).alias(time), version.alias("_versao"))
+    both = rows.unionByName(begun, allowMissingColumns=True)
+    both = both.withColumn("_bloco", F.floor(F.unix_micros(time) / F.lit(days * 86_400_000_000)))
+    so_far = Window.partitionBy(key, "_bloco").orderBy(time, F.col("_versao").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_atual", F.last("_versao", ignorenulls=True).over(so_far))
+    newest = both.groupBy(key, "_bloco").agg(F.max_by("_versao", F.when(F.col("_versao").isNotNull(), F.col(time))).alias("_ultima"))
+    earlier = Window.partitionBy(key).orderBy("_bloco").rowsBetween(Window.unboundedPreceding, -1)
+    brought = newest.select(F.col(key).alias("_k"), F.col("_bloco").alias("_b"), F.last("_ultima", ignorenulls=True).over(earlier).alias("_trazida"))
+    found = both.filter("_versao is null").join(brought, both[key].eqNullSafe(brought["_k"]) & both["_bloco"].eqNullSafe(brought["_b"]), "left")
+    held = F.coalesce("_atual", "_trazida")
+    return found.select(*rows.columns, *(held[c].alias(c) for c in (since, *values)))

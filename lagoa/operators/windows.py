@@ -11,14 +11,6 @@ from pyspark.sql import functions as F
 from lagoa.storage import save, work_folder
 
 
-def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str], column: str, alias: str) -> DataFrame:
-    """The value of ``column`` on the key's previous row in ``order``, whatever
-    the gap; NULL on the first row.  The order should be unique per key."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(alias, F.lag(column, 1).over(w))
-
-
 def percent_change(current: Column | str, previous: Column | str, scale: int | None = 2) -> Column:
     """(current - previous) / previous * 100, rounded half away from zero.
 
@@ -124,3 +116,25 @@ def count_below(df: DataFrame, column: str, alias: str) -> DataFrame:
         F.col(column).alias("_value"), (F.coalesce("_below", F.lit(0)) + F.coalesce("_offset", F.lit(0))).alias(alias)
     )
     return df.join(below, df[column].eqNullSafe(below["_value"]), "left").drop("_value")
+
+
+def overlapping_blocks(df: DataFrame, key: str, order: str, before: int, after: int, days: int = 32, rows: int = 2048) -> DataFrame:
+    """``df`` in blocks of ``rows`` neighbouring rows of a key, for windows that look
+    ``before`` rows back and ``after`` rows ahead.
+
+    It adds ``posicao``, the row's number within its key from 0, ``bloco`` and ``copia``.
+    A row near the edge of a block is there a second time, as a copy in the next block,
+    so a window over (key, ``bloco``) in order of ``posicao`` sees every neighbour; drop
+    the copies after it.  Rows are numbered in blocks of ``days`` of the timestamp
+    ``order``, which is unique per key.  ``rows`` must exceed both distances."""
+    spans = df.withColumn("_dias", F.floor(F.unix_micros(order) / F.lit(days * 86_400_000_000)))
+    spans = spans.withColumn("_n", F.row_number().over(Window.partitionBy(key, "_dias").orderBy(order)))
+    earlier = Window.partitionBy(key).orderBy("_dias").rowsBetween(Window.unboundedPreceding, -1)
+    counts = spans.groupBy(key, "_dias").agg(F.count(F.lit(1)).alias("_linhas"))
+    counts = counts.select(F.col(key).alias("_k"), F.col("_dias").alias("_d"), F.coalesce(F.sum("_linhas").over(earlier), F.lit(0)).alias("_antes"))
+    numbered = spans.join(counts, spans[key].eqNullSafe(counts["_k"]) & spans["_dias"].eqNullSafe(counts["_d"]))
+    numbered = numbered.select(*df.columns, (F.col("_antes") + F.col("_n") - 1).alias("posicao"))
+    own = F.floor(F.col("posicao") / rows)
+    others = (F.floor((F.col("posicao") - after) / rows), F.floor((F.col("posicao") + before) / rows))
+    blocks = F.array_distinct(F.array(own, *(F.greatest(b, F.lit(0)) for b in others)))
+    return numbered.select("*", F.explode(blocks).alias("bloco")).withColumn("copia", F.col("bloco") != own)

@@ -14,6 +14,8 @@ shuffles both sides, splitting the partition of a hot category.  Aggregates
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -21,15 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import format_currency
+from lagoa.functions.text import without_accents
 from lagoa.operators import aggregates, joins, windows
 from lagoa.operators.columns import project_alias, rename_columns
 from lagoa.operators.filters import filter_above_average
 from lagoa.operators.graph import connected_components
 from lagoa.operators.ordering import first_rows, limit_rows, sort_collated
+from lagoa.operators.similarity import similar_sets
 from lagoa.schemas import CATEGORIA, PRODUTO, PRODUTO_COLUMNS
 from lagoa.session import output_dir
 from lagoa.sources import csv as csv_io
 from lagoa.sources.tables import overwrite_replace_schema, read_table
+from lagoa.storage import save, work_folder
 
 # ---------------------------------------------------------------- transforms
 
@@ -197,7 +202,7 @@ def write_price_report(report: DataFrame, path: str, collation: str = "pt") -> s
             F.col("_valor").asc_nulls_last(),
         ],
     ).drop("_custo", "_valor")
-    return csv_io.csv_extract(ordered.coalesce(1), path, single_file=False)
+    return csv_io.csv_extract(ordered, path)
 
 
 def product_price_list(produto: DataFrame, categoria: DataFrame, n: int = 300) -> DataFrame:
@@ -516,3 +521,32 @@ WITH p AS (SELECT row_number() OVER (ORDER BY IDSK) - 1 AS pos, NOME AS produto
 SELECT CAST(coalesce(p.pos, c.pos) AS BIGINT) AS pos, p.produto, c.categoria FROM p FULL JOIN c ON p.pos = c.pos
 """
 
+
+# ---------------------------------------------------------------- similar names
+
+
+def similar_product_names(products: DataFrame, least: Fraction = Fraction(2, 3)) -> DataFrame:
+    """Pairs of product names that share at least ``least`` of their different words, to
+    find duplicates, misspellings and series.
+
+    Names that differ only in case, accents, punctuation or spaces are one name."""
+    spelt = products.select("NOME").distinct().select(without_accents("NOME").alias("_nome"))
+    words = F.regexp_extract_all("_nome", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    names = spelt.select(words.alias("_palavras")).filter("size(_palavras) > 0").select(F.array_join("_palavras", " ").alias("nome")).distinct()
+    names = names.select("nome", F.monotonically_increasing_id().alias("id"))
+    names = save(names, work_folder(products.sparkSession, "similar-names"), "names")
+    pairs = similar_sets(names.select("id", F.array_distinct(F.split("nome", " ")).alias("words")), least)
+    both = pairs.join(names.select(F.col("id").alias("a"), F.col("nome").alias("_a")), "a").join(names.select(F.col("id").alias("b"), F.col("nome").alias("_b")), "b")
+    return both.select(F.least("_a", "_b").alias("nome_a"), F.greatest("_a", "_b").alias("nome_b"), (F.col("shared") / F.col("either")).alias("similaridade"))
+
+
+def similar_product_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_product_names(read_table(spark, data_dir, "produto"))
+
+
+SIMILAR_PRODUCT_NAMES_SQL = """
+WITH w AS (SELECT DISTINCT regexp_extract_all(strip_accents(lower(NOME)), '[\\p{L}\\p{Nd}]+') AS p FROM produto),
+n AS (SELECT DISTINCT array_to_string(p, ' ') AS nome, list_distinct(p) AS s FROM w WHERE len(p) > 0),
+j AS (SELECT a.nome AS nome_a, b.nome AS nome_b, len(list_intersect(a.s, b.s)) AS i, len(a.s) + len(b.s) AS t FROM n a JOIN n b ON a.nome < b.nome)
+SELECT nome_a, nome_b, i / (t - i) AS similaridade FROM j WHERE 3 * i >= 2 * (t - i)
+"""

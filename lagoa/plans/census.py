@@ -33,6 +33,7 @@ from lagoa.operators.ordering import sort_descending
 from lagoa.session import output_dir
 from lagoa.sources import csv as csv_io
 from lagoa.sources.tables import overwrite_replace_schema, read_table
+from lagoa.storage import save, work_folder
 
 TRACTS = "setores_censitarios"
 MUNICIPALITY = "Águas Claras do Sertão"
@@ -182,9 +183,12 @@ def census_typed_load(
 ) -> DataFrame:
     """Write the typed, de-duplicated tract table (replacing it) and the
     quarantine of malformed rows with their reason; return the typed table.
-    Rows with equal CD_SETOR are copies, so whole rows are compared."""
-    checked = census_typed(tracts)
-    good = valid_tracts(checked)
+    Rows with equal CD_SETOR are copies, so whole rows are compared.
+
+    Copies go before the measures are read, and the result is saved once for both
+    tables."""
+    checked = save(census_typed(tracts.distinct()), work_folder(spark, "census"), "checked")
+    good = checked.filter("_motivo is null").drop("_motivo", *[f"_raw_{m}" for m in MEASURES])
     bad = checked.filter(F.col("_motivo").isNotNull()).select(
         "CD_SETOR", *[F.col(f"_raw_{m}").alias(m) for m in MEASURES], F.col("_motivo").alias("motivo")
     ).distinct()
@@ -193,6 +197,31 @@ def census_typed_load(
     return spark.table(table)
 
 
+def course_site_plan(tracts: DataFrame, divisor: int = DIVISOR, threshold: float = THRESHOLD) -> DataFrame:
+    """Where to open courses.  In each municipality the communities with enough demand
+    get a site; what they leave over is pooled into agglomerations, then into districts,
+    and the rest is one group for the municipality, whatever its demand.
+
+    Tracts are added up per combination of areas first.  The rounds that follow work on
+    these few rows, so a municipality with very many tracts is no burden."""
+    areas = [*LEVELS, "CD_MUN"]
+    sums = valid_tracts(census_typed(tracts)).groupBy("CD_MUN", *LEVELS).agg(
+        F.count(F.lit(1)).alias("setores"), F.coalesce(F.sum("v0001"), F.lit(0)).alias("Residentes")
+    )
+    plan = sums.withColumn("nivel", F.lit(None).cast("string"))
+    for area in areas:
+        left = F.sum(F.when(F.col("nivel").isNull(), F.col("Residentes"))).over(Window.partitionBy("CD_MUN", *{area} - {"CD_MUN"}))
+        enough = F.lit(True) if area == "CD_MUN" else F.col(area).isNotNull() & (demand_potential(left, divisor) >= threshold)
+        plan = plan.withColumn("nivel", F.coalesce("nivel", F.when(enough, F.lit(area))))
+    local = F.coalesce(*[F.when(F.col("nivel") == area, F.col(area)) for area in areas])
+    totals = plan.groupBy("CD_MUN", "nivel", local.alias("local")).agg(F.sum("setores").alias("setores"), F.sum("Residentes").alias("Residentes"))
+    return score(totals, "Residentes", divisor, threshold)
+
+
+def course_site_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return course_site_plan(read_table(spark, data_dir, TRACTS))
+
+
 TERRITORY = ("NM_UF", "CD_MUN", "NM_DIST")
 TERRITORY_LEVELS = ("BR", "UF", "MUN", "DIST")
 
@@ -302,7 +331,7 @@ def municipality_extract(
     """Export one municipality's tracts as one CSV file, load the file back as
     a table (replacing it) and return that table."""
     rows = municipality_tracts(tracts, municipality)
-    csv_io.csv_extract(rows, path, single_file=True)
+    csv_io.csv_extract(rows, path)
     reloaded = csv_io.read_csv_extract(spark, path, tracts.schema)
     overwrite_replace_schema(reloaded, table)
     return spark.table(table)
@@ -312,22 +341,10 @@ def municipality_extract_all(spark: SparkSession, tracts: DataFrame, root: str)
     """Write each municipality's tracts, all eighteen columns, to its own CSV
     folder ``CD_MUN=<code>`` under ``root`` (replacing earlier output) and
     return every row read back.
-
-    The rebalance hint lets adaptive execution split a municipality holding a
-    large share of the rows over several tasks (and files) while packing small
-    municipalities together, instead of one task per municipality.
     """
-    part = "_pasta"
-    out = tracts.withColumn(part, F.col("CD_MUN")).hint("rebalance", part)
-    (
-        out.write.options(**csv_io.WRITE_OPTIONS)
-        .mode("overwrite")
-        .partitionBy(part)
-        .csv(root)
-    )
-    folder_schema = StructType(tracts.schema.fields + [StructField(part, StringType())])
-    back = spark.read.options(**csv_io.READ_OPTIONS).schema(folder_schema).csv(root)
-    return back.select(*tracts.columns)
+    csv_io.csv_folders(tracts, root, "CD_MUN", "_pasta")
+    folder_schema = StructType(tracts.schema.fields + [StructField("_pasta", StringType())])
+    return csv_io.read_csv_extract(spark, root, folder_schema).drop("_pasta")
 
 
 def extract_folder(root: str, code: str) -> str:
@@ -547,6 +564,20 @@ SELECT ['DIST', 'MUN', '', 'UF', '', '', '', 'BR'][1 + grouping(NM_UF, CD_MUN, N
 FROM ({CENSUS_TYPED_LOAD_SQL}) GROUP BY ROLLUP (NM_UF, CD_MUN, NM_DIST)
 """
 
+def _site_round(number: int, area: str) -> str:
+    """Tracts without a site before this round, with the potential of their area."""
+    left = f"SELECT * EXCLUDE (p) FROM r{number - 1} WHERE {LEVELS[number - 2]} IS NULL OR p < 50" if number > 1 else "SELECT * FROM t"
+    return f"r{number} AS (SELECT *, round_even(sum(coalesce(v0001, 0)) OVER (PARTITION BY CD_MUN, {area}) / 300, 0) AS p FROM ({left}))"
+
+
+COURSE_SITE_PLAN_SQL = f"""
+WITH t AS ({CENSUS_TYPED_LOAD_SQL}), {", ".join(_site_round(i + 1, area) for i, area in enumerate((*LEVELS, "CD_MUN")))},
+s AS ({" UNION ALL ".join(f"SELECT CD_MUN, '{area}' AS nivel, {area} AS local, v0001 FROM r{i + 1} WHERE {area} IS NOT NULL AND p >= {50 if area in LEVELS else -1}" for i, area in enumerate((*LEVELS, "CD_MUN")))})
+SELECT CD_MUN, nivel, local, count(*) AS setores, CAST(coalesce(sum(v0001), 0) AS BIGINT) AS Residentes,
+       round_even(coalesce(sum(v0001), 0) / 300, 0) AS Potencial, CASE WHEN round_even(coalesce(sum(v0001), 0) / 300, 0) >= 50 THEN 'SIM' ELSE 'NÃO' END AS Classificacao
+FROM s GROUP BY CD_MUN, nivel, local
+"""
+
 FILTER_EQUALS_SQL = MUNICIPALITY_EXTRACT_SQL
 
 FILTER_NOT_NULL_SQL = f"""
@@ -582,6 +613,6 @@ FROM (SELECT CD_SETOR, {_RES} AS r FROM setores_censitarios)
 def csv_extract_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One municipality's tracts exported as one CSV file and read back as text."""
     path = out or output_dir(spark, "extrato_texto")
-    csv_io.csv_extract(municipality_tracts(_tracts(spark, data_dir)), path, single_file=True)
+    csv_io.csv_extract(municipality_tracts(_tracts(spark, data_dir)), path)
     return csv_io.csv_scan(spark, path)
 

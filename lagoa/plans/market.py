@@ -352,18 +352,24 @@ def universe_coverage(listing: DataFrame, bars: DataFrame) -> DataFrame:
 TRADING_DAYS = 252
 
 
+def daily_returns(bars: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
+    """The last valid close of each symbol and local date, and ``r``, its change from
+    the symbol's close before (NULL on the first day)."""
+    valid, _ = bars_clean(bars)
+    daily = valid.groupBy("symbol", local_date("date", zone).alias("Data")).agg(F.max_by("close", "date").alias("close"))
+    daily = daily.withColumn(BLOCK, F.floor(F.unix_date("Data") / 32))
+    daily = previous_value_chunked(daily, "symbol", "Data", "close", "_anterior", BLOCK)
+    return daily.select("symbol", "Data", "close", (F.col("close") / F.col("_anterior") - 1).alias("r"), BLOCK)
+
+
 def ticker_risk_profile(bars: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
     """Volatility a year, beta against the mean return of all symbols, and deepest
     fall from a peak, per symbol over its whole history of valid bars.
 
     The last bar of each local date counts.  Steps that follow a symbol through
     time run in blocks of dates; the market has one row per date."""
-    valid, _ = bars_clean(bars)
-    daily = valid.groupBy("symbol", local_date("date", zone).alias("Data")).agg(F.max_by("close", "date").alias("close"))
-    daily = daily.withColumn(BLOCK, F.floor(F.unix_date("Data") / 32))
-    daily = previous_value_chunked(daily, "symbol", "Data", "close", "_anterior", BLOCK)
-    daily = highest_so_far_chunked(daily, "symbol", "Data", "close", "_pico", BLOCK)
-    daily = daily.select("symbol", "Data", (F.col("close") / F.col("_anterior") - 1).alias("r"), (1 - F.col("close") / F.col("_pico")).alias("_queda"))
+    daily = highest_so_far_chunked(daily_returns(bars, zone), "symbol", "Data", "close", "_pico", BLOCK)
+    daily = daily.select("symbol", "Data", "r", (1 - F.col("close") / F.col("_pico")).alias("_queda"))
     # Both the market and the symbols read these rows.
     daily = save(daily, work_folder(bars.sparkSession, "risk"), "returns")
     market = daily.groupBy("Data").agg(F.avg("r").alias("_m"))
@@ -394,24 +400,27 @@ def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFram
     symbols' rows stay as they are.  A fetch merged before changes nothing.
     """
     folder, fetched = work_folder(spark, "sector-history"), f"{table}_consultas"
-    known = spark.catalog.tableExists(table) and spark.catalog.tableExists(fetched)
+    seen, history = (spark.table(name) if spark.catalog.tableExists(name) else None for name in (fetched, table))
     columns = ["Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id"]
     new = profile_entries(new_profiles).select(*columns)
-    if known:
-        new = new.join(spark.table(fetched), ["Ticker", "fetch_id"], "left_anti").select(*columns)
+    if seen is not None:
+        new = new.join(seen, ["Ticker", "fetch_id"], "left_anti").select(*columns)
     new = save(new, folder, "new")
     touched = new.select("Ticker").distinct()
-    entries = new.unionByName(join_semi(spark.table(fetched), touched, "Ticker", "Ticker")) if known else new
+    entries = new
+    if seen is not None:
+        entries = new.unionByName(seen if history is None else join_semi(seen, touched, "Ticker", "Ticker"))
     versions = sector_versions(entries)
-    if known:
-        versions = versions.unionByName(spark.table(table).join(touched, "Ticker", "left_anti"))
+    if history is not None:
+        versions = versions.unionByName(history.join(touched, "Ticker", "left_anti"))
     # The table is an input too, so its next state is complete before it is replaced.
     versions = save(versions, folder, "versions")
-    if known:
+    overwrite_replace_schema(versions, table)
+    # Fetches count as merged only now: a merge that stops before this is done again in full.
+    if seen is not None:
         new.write.insertInto(fetched)
     else:
         overwrite_replace_schema(new, fetched)
-    overwrite_replace_schema(versions, table)
     return spark.table(table)
 
 

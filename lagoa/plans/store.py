@@ -8,6 +8,9 @@ rather than failing the load.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from lagoa.functions.numbers import parse_integer, parse_mixed_decimal
 from lagoa.functions.text import without_accents
 from lagoa.operators.aggregates import exact_mean
 from lagoa.operators.dedup import one_row_per_key
+from lagoa.operators.sequences import frequent_sequences
 from lagoa.operators.windows import count_below, top_k_per_group
 from lagoa.sources.tables import read_table
 from lagoa.storage import save, work_folder
@@ -237,3 +241,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY clientes DESC, com
 SELECT item, CAST(posicao AS INTEGER) AS posicao, companheiro, clientes, clientes / n AS confianca
 FROM r JOIN (SELECT item, count(*) AS n FROM b GROUP BY item) USING (item) WHERE posicao <= 5
 """
+
+
+def purchase_sequences(purchases: DataFrame, least_customers: int = 3, least_share: float = 0.01) -> DataFrame:
+    """Items that at least ``least_customers`` and ``least_share`` of all customers bought
+    one after the other, on different days: what to offer next."""
+    dated = purchases_typed(purchases).filter("id_cliente is not null and data_compra is not null")
+    dated = save(dated.select("id_cliente", "item", "data_compra"), work_folder(purchases.sparkSession, "purchases"), "dated")
+    customers = dated.agg(F.count_distinct("id_cliente")).first()[0]
+    least = max(least_customers, math.ceil(customers * Fraction(str(least_share))))
+    found = frequent_sequences(dated, "id_cliente", "item", "data_compra", least)
+    return found.select("itens", F.col("donos").alias("clientes"), (F.col("donos") / customers).alias("suporte"))
+
+
+def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_sequences(read_table(spark, data_dir, PURCHASES))

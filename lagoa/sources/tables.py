@@ -36,6 +36,16 @@ def overwrite_replace_schema(
     writer.saveAsTable(table)
 
 
+def write_partitions(df: DataFrame, table: str, partition: str) -> None:
+    """Write rows in place of the partitions of ``table`` that they belong to, and leave
+    the others; writing the same rows again changes nothing.  The last column of ``df``
+    is the partition."""
+    if df.sparkSession.catalog.tableExists(table):
+        df.write.insertInto(table, overwrite=True)
+    else:
+        overwrite_replace_schema(df, table, partition_by=[partition], dynamic_partitions=True)
+
+
 def _merged_schema(old: StructType, new: StructType) -> None:
     old_types = {f.name: f.dataType for f in old.fields}
     for f in new.fields:

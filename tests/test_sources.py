@@ -1,5 +1,6 @@
 """Sources and sinks on small hand-written files and frames."""
 
+import datetime as dt
 import glob
 import json
 import os
@@ -8,7 +9,7 @@ import pytest
 
 from lagoa.plans.ingest import bulk_csv_ingest, table_name_for
 from lagoa.sources import csv as csv_io
-from lagoa.sources.documents import profile_rows
+from lagoa.sources.documents import field_catalogue, profile_rows
 from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, register_external_table
 from lagoa.streaming.csv_ingest import ingested_rows, start_csv_ingest
 
@@ -20,15 +21,60 @@ def _write(path, text):
 
 
 def test_extract_quotes_like_spreadsheet_exports(spark, scratch_dir):
-    df = spark.createDataFrame([(' a"b ', "x,y", None, "line\nbreak")], "t string, u string, v string, w string")
+    df = spark.createDataFrame([(' a"b ', "x,y", None, "line\nbreak"), ("c ", " d", "e", None)], "t string, `u,` string, v string, w string")
     out = os.path.join(scratch_dir, "extrato")
-    csv_io.csv_extract(df, out, single_file=True)
+    csv_io.csv_extract(df, out)
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1
     text = open(parts[0], encoding="utf-8").read()
-    assert '" a""b "' in text and '"x,y"' in text
+    assert text == 't,"u,",v,w\n" a""b ","x,y",,"line\nbreak"\n"c "," d",e,\n'
     back = csv_io.read_csv_extract(spark, out, df.schema).collect()
-    assert [tuple(r) for r in back] == [(' a"b ', "x,y", None, "line\nbreak")]
+    assert [tuple(r) for r in back] == [tuple(r) for r in df.collect()]
+
+
+def test_folder_exports_share_out_large_folders(spark, scratch_dir):
+    rows = [("big", i, " x") for i in range(100)] + [("small", 1, None), ("other", 2, "a,b"), (None, 3, "c")]
+    df = spark.createDataFrame(rows, "k string, n long, t string")
+    csv_io.csv_folders(df, scratch_dir, "k", "pasta", rows_a_file=30)
+    files = {k: glob.glob(os.path.join(scratch_dir, f"pasta={k}", "part-*")) for k in ("big", "small", "other")}
+    assert len(files["big"]) > 2 and len(files["small"]) == len(files["other"]) == 1
+    assert all(open(f, encoding="utf-8").readline() == "k,n,t\n" for paths in files.values() for f in paths)
+    assert open(files["other"][0], encoding="utf-8").read() == 'k,n,t\nother,2,"a,b"\n'
+    back = csv_io.read_csv_extract(spark, scratch_dir, spark.createDataFrame([], "k string, n long, t string, pasta string").schema)
+    assert sorted(map(str, back.drop("pasta").collect())) == sorted(map(str, df.collect()))
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, scratch_dir):
+    path = _write(os.path.join(scratch_dir, "large.csv"), "a,b\n" + "".join(f"{i},x\n" for i in range(50_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        table = csv_io.csv_scan(spark, path)
+        assert table.rdd.getNumPartitions() > 4
+        assert table.distinct().count() == 50_000
+        assert csv_io.csv_scan(spark, path, multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_quoted_line_breaks_are_read_where_asked_for(spark, scratch_dir):
+    path = _write(os.path.join(scratch_dir, "breaks.csv"), '\ufeffid,t\n1,"a\nb"\n')
+    assert [tuple(r) for r in csv_io.csv_scan(spark, path, multi_line=True).collect()] == [("1", "a\nb")]
+    other = _write(os.path.join(scratch_dir, "other.csv"), '"x ""y""",,z\n1,2,3\n')
+    assert csv_io.header_rows(spark, [path, other]) == [["id", "t"], ['x "y"', "", "z"]]
+
+
+def test_every_field_of_a_document_is_listed(spark):
+    """The documents are made up."""
+    profile = {"a": 1, "b": None, "c": [{"d": True}, {"d": "x"}, 2], "e.f": {"g": 1.5}}
+    texts = [json.dumps({"A": profile, "B": {"a": "1"}, "C": "not found"}), json.dumps({"A": {"a": 2}}), "{broken", None, "[1]", '{"A": {"a": NaN}}']
+    table = spark.createDataFrame([(t, dt.datetime(2024, 1, i + 1)) for i, t in enumerate(texts)], "payload string, at timestamp").repartition(3)
+    found = {(r.campo, r.tipo): (r.perfis, r.primeira_vez.day, r.ultima_vez.day) for r in field_catalogue(table, "payload", "at").collect()}
+    once = (1, 1, 1)
+    assert found == {
+        ("a", "number"): (2, 1, 2), ("a", "string"): once, ("b", "null"): once, ("c", "array"): once, ("c[]", "object"): once, ("c[]", "number"): once,
+        ("c[].d", "boolean"): once, ("c[].d", "string"): once, ("e.f", "object"): once, ("e.f.g", "number"): once,
+    }
 
 
 def test_header_with_byte_order_mark_and_repeated_names(spark, scratch_dir):
