@@ -126,6 +126,17 @@ def residents_percentiles(tracts: DataFrame, accuracy: int = aggregates.DEFAULT_
     return aggregates.approx_quantiles(rows, ["NM_UF"], "_r", {"p50": 0.5, "p90": 0.9}, accuracy)
 
 
+def residents_medians(tracts: DataFrame) -> DataFrame:
+    """Exact median of residents per tract, for the country (``NM_UF`` NULL) and each state."""
+    known = tracts.select("NM_UF", residents().alias("_r"))
+    level = F.explode(F.array(F.struct(F.lit("BR").alias("nivel"), F.lit(None).cast("string").alias("NM_UF")), F.struct(F.lit("UF").alias("nivel"), F.col("NM_UF"))))
+    return aggregates.exact_medians(known.select(level.alias("_l"), "_r").select("_l.*", "_r"), ["nivel", "NM_UF"], "_r", count_alias="setores")
+
+
+def residents_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return residents_medians(read_table(spark, data_dir, TRACTS))
+
+
 def _nm_mun_normal(c: str = "NM_MUN") -> Column:
     return F.lower(collapse_spaces(nfc(c)))
 
@@ -578,6 +589,12 @@ SELECT CD_MUN, nivel, local, count(*) AS setores, CAST(coalesce(sum(v0001), 0) A
 FROM s GROUP BY CD_MUN, nivel, local
 """
 
+RESIDENTS_MEDIANS_SQL = f"""
+WITH r AS (SELECT NM_UF, {_RES} AS r FROM setores_censitarios)
+SELECT 'BR' AS nivel, NULL AS NM_UF, count(r) AS setores, median(r) AS mediana FROM r
+UNION ALL SELECT 'UF', NM_UF, count(r), median(r) FROM r GROUP BY NM_UF HAVING count(r) > 0
+"""
+
 FILTER_EQUALS_SQL = MUNICIPALITY_EXTRACT_SQL
 
 FILTER_NOT_NULL_SQL = f"""

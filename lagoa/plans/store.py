@@ -21,7 +21,7 @@ from lagoa.operators.aggregates import exact_mean
 from lagoa.operators.dedup import one_row_per_key
 from lagoa.operators.sequences import frequent_sequences
 from lagoa.operators.windows import count_below, top_k_per_group
-from lagoa.sources.tables import read_table
+from lagoa.sources.tables import read_table, write_partitions
 from lagoa.storage import save, work_folder
 
 PURCHASES = "compras_loja"
@@ -256,3 +256,51 @@ def purchase_sequences(purchases: DataFrame, least_customers: int = 3, least_sha
 
 def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_sequences(read_table(spark, data_dir, PURCHASES))
+
+
+#: Customers that a sketch keeps, as a power of two: up to so many are counted exactly,
+#: beyond that errors of a count stay near 1 %.
+SKETCH_SIZE = 14
+
+
+def add_to_customer_sketches(purchases: DataFrame, table: str) -> DataFrame:
+    """Add purchases to ``table``, which has a sketch of the customers of each state and
+    month, and return it.
+
+    Only the months with new purchases are read and written.  A sketch is a set, so the
+    same purchases can be added again without harm."""
+    spark = purchases.sparkSession
+    typed = purchases_typed(purchases).filter("id_cliente is not null and data_compra is not null and estado is not null")
+    new = typed.groupBy("estado", F.trunc("data_compra", "month").alias("mes")).agg(F.theta_sketch_agg("id_cliente", SKETCH_SIZE).alias("clientes"))
+    new = save(new.select("estado", "clientes", "mes"), folder := work_folder(spark, "customer-sketches"), "new")
+    if spark.catalog.tableExists(table):
+        old = spark.table(table).join(new.select("mes").distinct(), "mes", "left_semi").select("estado", "clientes", "mes")
+        both = new.unionByName(old).groupBy("estado", "mes").agg(F.theta_union_agg("clientes", SKETCH_SIZE).alias("clientes"))
+        new = save(both.select("estado", "clientes", "mes"), folder, "merged")
+    write_partitions(new, table, "mes")
+    return spark.table(table)
+
+
+def customers_shared_between_states(sketches: DataFrame) -> DataFrame:
+    """About how many customers bought in both of two states, for every pair that shares
+    any, from their sketches.  The purchases aren't read; there is a row per state."""
+    states = sketches.groupBy("estado").agg(F.theta_union_agg("clientes", SKETCH_SIZE).alias("_s"))
+    states = states.select("estado", "_s", F.theta_sketch_estimate("_s").alias("clientes"))
+    states = save(states, work_folder(sketches.sparkSession, "shared-customers"), "states")
+    other = states.select(*(F.col(c).alias(f"{c}_b") for c in states.columns))
+    pairs = states.withColumnsRenamed({"estado": "estado_a", "clientes": "clientes_a"}).join(other, F.col("estado_a") < F.col("estado_b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("_s", "_s_b"))
+    return pairs.select("estado_a", "estado_b", "clientes_a", "clientes_b", shared.alias("em_comum")).filter("em_comum > 0")
+
+
+def customers_shared_between_states_job(spark: SparkSession, data_dir: str, table: str = "clientes_por_estado") -> DataFrame:
+    return customers_shared_between_states(add_to_customer_sketches(read_table(spark, data_dir, PURCHASES), table))
+
+
+#: Exact counts, for comparison.
+CUSTOMERS_SHARED_BETWEEN_STATES_SQL = f"""
+WITH c AS (SELECT DISTINCT estado, id_cliente FROM ({PURCHASES_TYPED_SQL}) WHERE id_cliente IS NOT NULL AND data_compra IS NOT NULL AND estado IS NOT NULL),
+n AS (SELECT estado, count(*) AS n FROM c GROUP BY estado),
+p AS (SELECT a.estado AS estado_a, b.estado AS estado_b, count(*) AS em_comum FROM c a JOIN c b ON a.id_cliente = b.id_cliente AND a.estado < b.estado GROUP BY ALL)
+SELECT estado_a, estado_b, a.n AS clientes_a, b.n AS clientes_b, em_comum FROM p JOIN n a ON a.estado = estado_a JOIN n b ON b.estado = estado_b
+"""

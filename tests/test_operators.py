@@ -10,6 +10,7 @@ from lagoa.operators import aggregates, joins
 from lagoa.operators.dedup import latest_per_key, one_row_per_key
 from lagoa.operators.graph import connected_components
 from lagoa.operators.windows import change_runs, count_below, highest_so_far_chunked, top_k_per_group
+from lagoa.plans import store
 from tests.helpers import plan_text
 
 
@@ -94,6 +95,28 @@ def test_approx_quantiles_rank_error(spark):
             assert any(abs(r - target) <= 0.01 * n for r in ranks)
 
 
+def test_medians_are_exact_over_wide_ranges(spark):
+    r = random.Random(8)
+    rows = [("a", r.randint(-(10**15), 10**15)) for _ in range(101)] + [("b", v) for v in (3, -2, 3, 9)] + [(None, 7), ("c", None)]
+    table = spark.createDataFrame(rows, "k string, v long")
+    found = {x.k: (x.n, x.mediana) for x in aggregates.exact_medians(table, ["k"], "v").collect()}
+    assert found == {"a": (101, float(sorted(v for k, v in rows if k == "a")[50])), "b": (4, 3.0), None: (1, 7.0)}
+
+
+def test_customer_sketches_grow_by_delivery(spark):
+    """The purchases are made up."""
+    columns = ["id_compra", "id_cliente", "idade", "item_comprado", "valor_rs", "data_da_compra", "estado", "desconto", "frete_gratis"]
+    r = random.Random(9)
+    rows = [(f"P{i}", str(r.randint(1, 30)), "30", "x", "1,00", f"0{r.randint(1, 9)}/0{r.randint(1, 3)}/2024", r.choice(["SP", "RJ", "MG"]), "0", "S") for i in range(90)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    spark.sql("DROP TABLE IF EXISTS t_sketches")
+    for part in (0, 1, 1):
+        sketches = store.add_to_customer_sketches(table.filter(F.crc32("id_compra") % 2 == part), "t_sketches")
+    found = {(x.estado_a, x.estado_b): x.em_comum for x in store.customers_shared_between_states(sketches).collect()}
+    states = {s: {row[1] for row in rows if row[6] == s} for s in ("MG", "RJ", "SP")}
+    assert found == {(a, b): len(states[a] & states[b]) for a in states for b in states if a < b}
+
+
 def test_latest_and_one_row_per_key(spark):
     df = spark.createDataFrame(
         [("s", 1, 10, 1.0), ("s", 1, 10, 1.0), ("s", 1, 20, 2.0), ("s", 2, 5, 3.0), ("t", 1, 1, None)],
