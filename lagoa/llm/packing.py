@@ -12,6 +12,7 @@ from its length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from array import array
 from collections.abc import Callable, Iterator
@@ -32,9 +33,9 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: Nodes that the search for one filling visits before it takes the best so far.
 SEARCH_NODES = 20_000
-#: Partial plans that the search for a better plan visits, and nodes for each filling it tries.
+#: Partial plans that the search for a better plan visits, and steps it takes to list a piece's fillings.
 PLAN_NODES = 3_000
-BRANCH_NODES = 300
+BRANCH_NODES = 2_000
 #: Words whose tokens a worker remembers.
 CACHED_WORDS = 300_000
 #: Text whose pieces are passed on at once.
@@ -159,12 +160,53 @@ def _take(left: dict[int, int], filling: list[int]) -> tuple[int, dict[int, int]
     return times, {s: n for s, n in rest.items() if n}
 
 
-def _fill_largest(left: dict[int, int], capacity: int, without: int = 0, nodes: int = SEARCH_NODES) -> list[int]:
-    """The best filling around the largest piece, with no other piece of length ``without``."""
+def _fill_largest(left: dict[int, int], capacity: int) -> list[int]:
+    """The filling around the largest piece that wastes least."""
     largest = max(left)
     others = left | {largest: left[largest] - 1}
-    sizes = sorted((s for s, n in others.items() if n and s <= capacity - largest and s != without), reverse=True)
-    return [largest, *best_filling(capacity - largest, sizes, [others[s] for s in sizes], nodes)]
+    sizes = sorted((s for s, n in others.items() if n and s <= capacity - largest), reverse=True)
+    return [largest, *best_filling(capacity - largest, sizes, [others[s] for s in sizes])]
+
+
+def _dominated(filling: list[int], room: int, left: dict[int, int]) -> bool:
+    """Whether a piece that the filling leaves out could take the place of some of its
+    pieces, or of none, and still fit: then the filling with it is at least as good."""
+    sums, several = 1, 0
+    for size in filling:
+        several |= (sums & ~1) << size
+        sums |= sums << size
+    for size, n in left.items():
+        if n > filling.count(size):
+            lowest = max(size - room, 0)
+            if sums >> lowest & ((1 << (size - lowest)) - 1) or several >> size & 1:
+                return True
+    return False
+
+
+def undominated_fillings(left: dict[int, int], capacity: int, waste: int, nodes: int = BRANCH_NODES) -> tuple[list[list[int]], bool]:
+    """Fillings around the largest piece that leave at most ``waste`` free and that no
+    other one dominates, those with most waste first, and whether these are all: the
+    search ends after ``nodes`` steps."""
+    largest = max(left)
+    others = left | {largest: left[largest] - 1}
+    sizes = sorted((s for s, n in others.items() if n and s <= capacity - largest), reverse=True)
+    room_after = [0]
+    for size in reversed(sizes):
+        room_after.append(room_after[-1] + size * others[size])
+    room_after.reverse()
+    found, stack = [], [(0, capacity - largest, [largest])]
+    while stack and nodes:
+        at, room, filling = stack.pop()
+        nodes -= 1
+        if room - room_after[at] > waste:
+            continue
+        if at == len(sizes):
+            if not _dominated(filling, room, left):
+                found.append((room, filling))
+            continue
+        size = sizes[at]
+        stack += [(at + 1, room - n * size, filling + [size] * n) for n in range(min(others[size], room // size) + 1)]
+    return [filling for _, filling in sorted(found, reverse=True)], not stack
 
 
 def best_fit_decreasing(histogram: dict[int, int], capacity: int) -> Plan:
@@ -194,7 +236,10 @@ def plan_fillings(histogram: dict[int, int], capacity: int) -> Plan:
 
     The better of best fit decreasing and of always taking the filling that wastes
     least is the first incumbent.  Unless it meets the lower bound, branch and bound
-    tries other fillings around each largest piece, up to ``PLAN_NODES`` of them."""
+    goes through the undominated fillings around each largest piece.  A branch ends when
+    it wastes more than a better plan could.  With few pieces the result is the best
+    there is; where the search had to stop early, a warning says how far off it may be.
+    """
     greedy, left = [], {s: n for s, n in histogram.items() if n}
     tokens = sum(s * n for s, n in left.items())
     # No two pieces longer than half a sequence share one.
@@ -205,24 +250,33 @@ def plan_fillings(histogram: dict[int, int], capacity: int) -> Plan:
         times, left = _take(left, filling)
         greedy.append((times, filling))
     best = min(greedy, best_fit_decreasing(start, capacity), key=lambda plan: sum(n for n, _ in plan))
-    fewest, seen = sum(n for n, _ in best), 0
-    stack = [(0, tokens, start, None)]
-    while stack and fewest > bound and seen < PLAN_NODES:
-        used, tokens, left, chosen = stack.pop()
-        seen += 1
-        if used + -(-tokens // capacity) >= fewest:
+    fewest, complete = sum(n for n, _ in best), True
+    stack, least_waste = [(0, 0, start, None)], {}
+    while stack and fewest > bound:
+        if len(least_waste) >= PLAN_NODES:
+            complete = False
+            break
+        used, wasted, left, chosen = stack.pop()
+        state, spare = frozenset(left.items()), (fewest - 1) * capacity - tokens - wasted
+        if spare < 0 or wasted >= least_waste.get(state, capacity * fewest):
             continue
+        least_waste[state] = wasted
         if not left:
             fewest, best = used, []
             while chosen:
                 chosen, last = chosen
                 best.append(last)
             continue
-        first = _fill_largest(left, capacity, nodes=BRANCH_NODES)
-        fillings = [first] + [_fill_largest(left, capacity, s, BRANCH_NODES) for s in dict.fromkeys(first[1:])]
-        for filling in sorted(fillings, key=sum):
-            times, rest = _take(left, filling)
-            stack.append((used + times, tokens - times * sum(filling), rest, (chosen, (times, filling))))
+        fillings, all_of_them = undominated_fillings(left, capacity, spare)
+        complete &= all_of_them
+        for filling in fillings:
+            most, _ = _take(left, filling)
+            for times in sorted({1, most}):
+                rest = {s: n - times * filling.count(s) for s, n in left.items()}
+                room = times * (capacity - sum(filling))
+                stack.append((used + times, wasted + room, {s: n for s, n in rest.items() if n}, (chosen, (times, filling))))
+    if fewest > bound and not complete:
+        logging.getLogger(__name__).warning("packing search stopped early: %d sequences, %d at least", fewest, bound)
     return best
 
 

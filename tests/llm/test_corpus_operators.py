@@ -66,6 +66,31 @@ def test_fillings_waste_nothing_that_can_be_used():
     assert sorted(packing.best_filling(9, [8, 5, 2], [1, 1, 2])) == [2, 2, 5]
 
 
+def fewest_sequences(pieces: list[int], capacity: int) -> int:
+    """By trying every way to fill the first sequence with the largest piece."""
+    if not pieces:
+        return 0
+    first, *others = sorted(pieces, reverse=True)
+    best = len(pieces)
+    for mask in range(1 << len(others)):
+        with_it = [p for i, p in enumerate(others) if mask >> i & 1]
+        room = capacity - first - sum(with_it)
+        without = [p for i, p in enumerate(others) if not mask >> i & 1]
+        # A sequence that could take another piece need not be tried.
+        if room >= 0 and not any(p <= room for p in without):
+            best = min(best, 1 + fewest_sequences(without, capacity))
+    return best
+
+
+def test_small_plans_are_the_best_there_are():
+    r = random.Random(7)
+    cases = [[31, 36, 44, 39, 33, 23, 48, 21, 45, 27, 42]] + [[r.randint(15, 60) for _ in range(r.randint(4, 10))] for _ in range(150)]
+    for pieces in cases:
+        plan = packing.plan_fillings(Counter(pieces), 100)
+        assert sorted(s for n, f in plan for s in f * n) == sorted(pieces)
+        assert sum(n for n, _ in plan) == fewest_sequences(pieces, 100)
+
+
 def test_plans_are_no_worse_than_best_fit_decreasing():
     r = random.Random(3)
     cases = [{345: 360, 216: 180, 97: 240}] + [{r.randint(1, 1024): r.randint(1, 300) for _ in range(r.randint(1, 12))} for _ in range(20)]
