@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,8 @@ TILE_WORDS = 5
 MIN_COVERAGE = 0.8
 #: Characters of benchmark text that are sent to the tasks at once.
 BLOCK_CHARS = 16 << 20
+#: Equal seeds of a text and an item that are looked at together.
+PAIRS = 1 << 20
 _SLICE = 1 << 18
 _FILTER_BITS = 22
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -74,23 +75,51 @@ def seeds(data: np.ndarray, offsets: np.ndarray, tile_words: int) -> tuple[np.nd
     return run[whole], row[:n][whole], place[:n][whole], count
 
 
-def tile(item: np.ndarray, text: np.ndarray, tile_words: int) -> tuple[int, int]:
-    """Words covered and number of tiles, given the seeds that an item and a text
-    share: each starts at word ``item[i]`` of the one and ``text[i]`` of the other."""
-    covered = tiles = 0
+def _longest_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int] | None:
+    """The longest run of seeds that follow each other on both sides, as (minus its
+    seeds, its place in the item, its place in the text); of equal ones the first."""
+    if not len(item):
+        return None
     order = np.lexsort((item, text - item))
     item, text = item[order], text[order]
-    while len(item):
-        new = np.append(True, (np.diff(item) != 1) | (np.diff(text) != 1))
-        first = np.flatnonzero(new)
-        length = np.diff(np.append(first, len(item)))
-        best = first[np.lexsort((text[first], item[first], -length))[0]]
-        words = int(length.max()) + tile_words - 1
+    first = np.flatnonzero(np.append(True, (np.diff(item) != 1) | (np.diff(text) != 1)))
+    length = np.diff(np.append(first, len(item)))
+    best = np.lexsort((text[first], item[first], -length))[0]
+    return -int(length[best]), int(item[first[best]]), int(text[first[best]])
+
+
+def tile(item: tuple[np.ndarray, np.ndarray], text: tuple[np.ndarray, np.ndarray], tile_words: int, pairs: int = PAIRS) -> tuple[int, int]:
+    """Words covered and number of tiles.  Item and text are given by the hashes of their
+    seeds and the words where they start; an item's are in order of hash, a text's in
+    order of place.
+
+    A text that repeats itself can share each seed of the item many times.  So equal seeds
+    are paired for one stretch of the text after another, about ``pairs`` at once.  A stretch
+    reaches as far beyond its end as a match can."""
+    (item_run, item_at), (text_run, text_at) = item, text
+    low, high = (np.searchsorted(item_run, text_run, side) for side in ("left", "right"))
+    longest, until = int(item_at.max()) + tile_words, np.cumsum(high - low)
+    item_free, text_free = np.ones(len(item_at), bool), np.ones(len(text_at), bool)
+    covered = tiles = 0
+    while True:
+        found, start = [], 0
+        while start < len(text_at):
+            end = max(start + 1, int(np.searchsorted(until, until[start] + pairs, "right")))
+            reach = int(np.searchsorted(text_at, text_at[end - 1] + longest, "right"))
+            seen = start + np.flatnonzero(text_free[start:reach])
+            times = high[seen] - low[seen]
+            of_text = np.repeat(seen, times)
+            of_item = np.arange(len(of_text)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low[seen], times)
+            free = item_free[of_item]
+            found.append(_longest_match(item_at[of_item[free]], text_at[of_text[free]]))
+            start = end
+        best = min((match for match in found if match), default=None)
+        if best is None:
+            return covered, tiles
+        words = tile_words - 1 - best[0]
         covered, tiles = covered + words, tiles + 1
-        clear = (item + tile_words <= item[best]) | (item >= item[best] + words)
-        clear &= (text + tile_words <= text[best]) | (text >= text[best] + words)
-        item, text = item[clear], text[clear]
-    return covered, tiles
+        item_free &= (item_at + tile_words <= best[1]) | (item_at >= best[1] + words)
+        text_free &= (text_at + tile_words <= best[2]) | (text_at >= best[2] + words)
 
 
 class BenchmarkBlock:
@@ -103,6 +132,8 @@ class BenchmarkBlock:
         order = np.argsort(run, kind="stable")
         self.ids, self.tile_words = ids, tile_words
         self.run, self.row, self.place = run[order], row[order], place[order]
+        self.by_item = np.argsort(self.row, kind="stable")
+        self.first = np.searchsorted(self.row[self.by_item], np.arange(len(ids) + 1))
         self.bitmap = np.zeros(1 << _FILTER_BITS, bool)
         self.bitmap[self.run >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -110,25 +141,31 @@ class BenchmarkBlock:
         """Items that the texts contain, by the text's number."""
         run, row, place, _ = seeds(*flat_bytes(pc.utf8_lower(column)), self.tile_words)
         hit = np.flatnonzero(self.bitmap[run >> np.uint64(64 - _FILTER_BITS)])
-        low, high = (np.searchsorted(self.run, run[hit], side) for side in ("left", "right"))
-        times = high - low
-        hit = np.repeat(hit, times)
-        seed = np.arange(len(hit)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        pairs = pd.DataFrame({"text": row[hit], "item": self.row[seed], "at": place[hit], "item_at": self.place[seed]})
+        hit = hit[self.run[np.minimum(np.searchsorted(self.run, run[hit]), len(self.run) - 1)] == run[hit]] if len(self.run) else hit[:0]
         found: dict[int, list[dict]] = {}
-        for (text, item), shared in pairs.groupby(["text", "item"], sort=False):
-            words, item_at = int(self.words[item]), shared["item_at"].to_numpy()
-            touched = np.zeros(words, bool)
-            for i in range(self.tile_words):
-                touched[item_at + i] = True
-            if touched.sum() < min_coverage * words:
-                continue
-            covered, tiles = tile(item_at, shared["at"].to_numpy(), self.tile_words)
-            if covered >= min_coverage * words:
-                match = {"item_id": int(self.ids[item]), "covered_words": covered, "item_words": words, "tiles": tiles}
-                found.setdefault(int(text), []).append(match)
+        for text in np.unique(row[hit]).tolist():
+            own = hit[np.searchsorted(row[hit], text) : np.searchsorted(row[hit], text, "right")]
+            for item in self._candidates(np.unique(run[own]), min_coverage):
+                covered, tiles = tile(self._seeds_of(item), (run[own], place[own]), self.tile_words)
+                words = int(self.words[item])
+                if covered >= min_coverage * words:
+                    match = {"item_id": int(self.ids[item]), "covered_words": covered, "item_words": words, "tiles": tiles}
+                    found.setdefault(text, []).append(match)
         return found
 
+    def _candidates(self, run: np.ndarray, min_coverage: float) -> list[int]:
+        """Items of which a text with these different seeds can cover enough words."""
+        low, high = (np.searchsorted(self.run, run, side) for side in ("left", "right"))
+        times = high - low
+        seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+        word = (self.row[seed].astype(np.int64) << 32 | self.place[seed])[:, None] + np.arange(self.tile_words)
+        items, touched = np.unique(np.unique(word) >> 32, return_counts=True)
+        return items[touched >= min_coverage * self.words[items]].tolist()
+
+    def _seeds_of(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        own = self.by_item[self.first[item] : self.first[item + 1]]
+        return self.run[own], self.place[own]
+
 
 def _blocks(benchmark: DataFrame, tile_words: int, block_chars: int) -> Iterator[BenchmarkBlock]:
     ids, texts, size = [], [], 0

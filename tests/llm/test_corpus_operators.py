@@ -4,9 +4,11 @@ All texts are made up for the tests."""
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -208,6 +210,48 @@ def test_benchmark_items_are_found_whole_and_reordered(spark, docs, empty):
     assert decontaminate.find_benchmark_items(empty, benchmark).count() == 0
 
 
+def tiled(item: list[str], text: list[str], least: int) -> tuple[int, int]:
+    """Greedy string tiling word by word."""
+    free_item, free_text, covered, tiles = [True] * len(item), [True] * len(text), 0, 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for t in range(len(text)):
+                n = 0
+                while i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n] and free_item[i + n] and free_text[t + n]:
+                    n += 1
+                best = min(best, (-n, i, t))
+        n, i, t = best
+        if -n < least:
+            return covered, tiles
+        covered, tiles = covered - n, tiles + 1
+        free_item[i : i - n] = free_text[t : t - n] = [False] * -n
+
+
+def test_tiles_match_a_plain_search():
+    r = random.Random(6)
+    for _ in range(150):
+        item = r.choices("ab" if r.random() < 0.5 else "abcdef", k=r.randint(3, 25))
+        text = [w for _ in range(3) for w in r.choices("abx", k=r.randint(0, 6)) + item[r.randint(0, 9) :][: r.randint(0, 20)]]
+        run, row, place, _ = decontaminate.seeds(*decontaminate.flat_bytes(pa.array([" ".join(item), " ".join(text)])), 3)
+        order = np.argsort(run[row == 0], kind="stable")
+        sides = (run[row == 0][order], place[row == 0][order]), (run[row == 1], place[row == 1])
+        if len(order):
+            for pairs in (5, decontaminate.PAIRS):
+                assert decontaminate.tile(*sides, 3, pairs) == tiled(item, text, 3)
+
+
+def test_a_text_of_one_word_takes_bounded_memory():
+    block = decontaminate.BenchmarkBlock(np.array([7]), ["so " * 40], 5)
+    text = pa.array(["so " * 500_000])
+    tracemalloc.start()
+    found = block.matches(text, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {0: [{"item_id": 7, "covered_words": 40, "item_words": 40, "tiles": 1}]}
+    assert peak < 300 << 20
+
+
 @pytest.mark.parametrize("spread", [20, 2000])
 def test_search_is_exact(spark, spread):
     r = np.random.default_rng(spread)
