@@ -10,15 +10,12 @@ one phrase only.
 * The parse (every phrase, as hashes) shows which phrases occur again as a whole.
   This settles copies of any number without looking at their text.
 * The dictionary (one copy of each phrase) is needed only where different phrases
-  share a trigger.  Its suffixes are sorted there, and neighbours that agree in
-  ``min_bytes`` bytes are repeats.
-* At the edges of a passage that very many documents hold, more phrases share a
-  trigger than one task should sort.  Their strings are hashed and counted
-  instead, which spreads over all tasks.
-
-Phrases travel as arrays, one row per batch and target partition, and copies
-within a batch are settled in the batch and sent on once, so a passage that very
-many documents share does not pile up in one task.
+  share a trigger.  Its strings are dealt out by their own hashes and settled in
+  the same way, so however many phrases share a trigger, no task has them all.
+
+Phrases and strings travel as arrays, one row per batch and target partition, and
+copies within a batch are settled in the batch, so a passage that very many documents
+share does not pile up in one task.  Equal hashes of 64 bits count as equal strings.
 """
 
 from __future__ import annotations
@@ -34,14 +31,16 @@ from lagoa.llm.flat import flat_bytes, slices
 from lagoa.storage import save, work_folder
 
 MIN_BYTES = 200
-#: Text whose phrases one task settles, and dictionary text whose suffixes one task sorts.
-PARSE_BYTES = 64 << 20
-DICTIONARY_BYTES = 8 << 20
+#: Text whose phrases one task settles.
+TASK_BYTES = 64 << 20
+#: What a string of the dictionary counts for in that, and the text whose strings are dealt out at once.
+_STRING_BYTES = 20
+_DEALT = 1 << 20
 _SLICE = 1 << 17
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 _PHRASES = "part int, trigger array<long>, phrase array<long>, doc array<long>, start array<int>, strings array<int>, again array<boolean>"
-_FOUND = "doc_id long, start array<int>, strings array<int>, trigger array<long>, crowded boolean"
+_FOUND = "doc_id long, start array<int>, strings array<int>, asked boolean"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -124,142 +123,97 @@ def _lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, kind))
 
 
-def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, trigger: np.ndarray | None, crowded: bool = False) -> pa.Table:
+def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, asked: bool) -> pa.Table:
     order = np.argsort(doc, kind="stable")
     doc = doc[order]
     ends = np.append(np.flatnonzero(np.diff(doc)) + 1, len(doc))[: len(doc) and None]
-    triggers = pa.nulls(len(ends), pa.list_(pa.int64())) if trigger is None else _lists(ends, trigger[order], pa.int64())
     return pa.table(
-        [pa.array(doc[ends - 1], pa.int64()), _lists(ends, start[order], pa.int32()), _lists(ends, strings[order], pa.int32()), triggers, pa.array([crowded] * len(ends), pa.bool_())],
-        names=["doc_id", "start", "strings", "trigger", "crowded"],
+        [pa.array(doc[ends - 1], pa.int64()), _lists(ends, start[order], pa.int32()), _lists(ends, strings[order], pa.int32()), pa.array([asked] * len(ends), pa.bool_())],
+        names=["doc_id", "start", "strings", "asked"],
     )
 
 
-def _parse_batches(parts: int, min_bytes: int):
+def _deal(trigger: np.ndarray, phrase: np.ndarray, doc: np.ndarray, start: np.ndarray, strings: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Phrases by the partition that settles their trigger.  Of phrases that are equal
+    here one goes there, with the word that it occurs again.  That is all there is to know
+    about the others, so any partition can take them."""
+    order, first, size = _kinds(trigger, phrase)
+    again = np.repeat(size > 1, size)
+    part = trigger[order] % parts
+    copy = np.ones(len(order), bool)
+    copy[first] = False
+    part[copy] = np.arange(copy.sum()) % parts
+    by_part = np.argsort(part, kind="stable")
+    rows, part = order[by_part], part[by_part]
+    ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(part))[: len(part) and None]
+    columns = [_lists(ends, x[rows], t) for x, t in ((trigger, pa.int64()), (phrase, pa.int64()), (doc, pa.int64()), (start, pa.int32()), (strings, pa.int32()))]
+    return pa.record_batch(
+        [pa.array(part[ends - 1], pa.int32()), *columns, _lists(ends, again[by_part], pa.bool_())],
+        names=["part", "trigger", "phrase", "doc", "start", "strings", "again"],
+    )
+
+
+def _phrases(parts: int, min_bytes: int):
+    """The parse of the texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [], batch.column("doc_id").to_numpy()
-            base = 0
+            found, base = [], 0
+            ids = batch.column("doc_id").to_numpy()
             for piece in slices(batch, "text", _SLICE):
                 found.append(parse(*flat_bytes(piece.column("text")), min_bytes))
                 found[-1]["row"] = ids[base + found[-1]["row"]]
                 base += piece.num_rows
-            if not found:
-                continue
-            trigger, phrase, doc, start, strings = (np.concatenate([x[k] for x in found]) for k in ("trigger", "phrase", "row", "start", "strings"))
-            order, first, size = _kinds(trigger, phrase)
-            again = np.repeat(size > 1, size)
-            sent = order[first]
-            sent_again = size > 1
-            part = trigger[sent] % parts
-            by_part = np.argsort(part, kind="stable")
-            sent, sent_again, part = sent[by_part], sent_again[by_part], part[by_part]
-            ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(part))[: len(part) and None]
-            rest = np.setdiff1d(order[again], sent, assume_unique=True)
-            # Copies that this batch has already settled have part -1.
-            numbers = np.append(part[ends - 1], -1)
-            ends = np.append(ends, len(sent) + len(rest))
-            rows = np.concatenate([sent, rest])
-            flags = np.concatenate([sent_again, np.ones(len(rest), bool)])
-            columns = [_lists(ends, x[rows], t) for x, t in ((trigger, pa.int64()), (phrase, pa.int64()), (doc, pa.int64()), (start, pa.int32()), (strings, pa.int32()))]
-            yield pa.record_batch(
-                [pa.array(numbers, pa.int32()), *columns, _lists(ends, flags, pa.bool_())],
-                names=["part", "trigger", "phrase", "doc", "start", "strings", "again"],
-            )
+            if found:
+                yield _deal(*(np.concatenate([x[k] for x in found]) for k in ("trigger", "phrase", "row", "start", "strings")), parts)
 
     return run
 
 
-def _settle(min_bytes: int, dictionary_bytes: int):
-    def run(table: pa.Table) -> pa.Table:
-        """Phrases that occur again (``trigger`` null), and one of each phrase that
-        shares its trigger with a different one where that can matter; ``crowded``
-        if those with this trigger hold more text than one task should sort."""
-        trigger, phrase, doc, start, strings, again = (
-            table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trigger", "phrase", "doc", "start", "strings", "again")
-        )
-        order, first, size = _kinds(trigger, phrase)
-        repeated = (size > 1) | np.logical_or.reduceat(again[order], first) if len(order) else np.zeros(0, bool)
-        whole = order[np.repeat(repeated, size)]
-        found = [_per_document(doc[whole], start[whole], strings[whole], None)]
-        one = order[first]
-        group = np.cumsum(np.append(True, np.diff(trigger[one]) != 0)[: len(one)]) - 1
-        mixed = (np.bincount(group) > 1) & (np.bincount(group, ~repeated) > 0)
-        crowded = np.bincount(group, strings[one] + min_bytes) > dictionary_bytes
-        for many in (False, True):
-            asked = one[(mixed & (crowded == many))[group]]
-            found.append(_per_document(doc[asked], start[asked], strings[asked], trigger[asked], many))
-        return pa.concat_tables(found)
+def _strings(parts: int, min_bytes: int):
+    """Every string of the phrases asked for, as a phrase of its own."""
 
-    return run
-
-
-def _dictionary(min_bytes: int):
-    """The text of each phrase asked for."""
+    def hashed(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        data = np.frombuffer(b"".join(text for _, _, text in pieces), np.uint8)
+        size = np.array([len(text) for _, _, text in pieces])
+        count = size - min_bytes + 1
+        row = np.repeat(np.arange(len(pieces)), count)
+        inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        string = window_hashes(data, min_bytes)[1][(np.cumsum(size) - size)[row] + inner].view(np.int64)
+        doc, start = (np.array([piece[k] for piece in pieces], np.int64)[row] for k in (0, 1))
+        return _deal(string, string, doc, start + inner, np.ones(len(row), np.int64), parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, held = [], 0
         for batch in batches:
-            out = []
-            for row in range(batch.num_rows):
-                text, doc = batch.column("text")[row].as_py(), batch.column("doc_id")[row].as_py()
-                starts, strings, triggers = (batch.column(c)[row].values.to_numpy() for c in ("start", "strings", "trigger"))
-                out += [(t, doc, s, text[s : s + n - 1 + min_bytes]) for t, s, n in zip(triggers.tolist(), starts.tolist(), strings.tolist())]
-            if out:
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names=["trigger", "doc_id", "start", "text"])
-
-    return run
-
-
-def repeated_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """Those of ``starts`` whose next ``depth`` bytes also follow another one.
-
-    The suffixes are sorted eight bytes at a time; one that differs from both
-    neighbours is done and takes no part in the next step."""
-    wide = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    words = np.zeros(len(data) + 1, np.uint64)
-    for i in range(8):
-        words = (words << np.uint64(8)) | wide[i : i + len(words)]
-    group = np.zeros(len(starts), np.int64)
-    for at in [*range(0, depth - 7, 8), *([depth - 8] if depth % 8 else [])]:
-        word = words[starts + at]
-        order = np.lexsort((word, group))
-        starts, word, group = starts[order], word[order], group[order]
-        new = np.ones(len(starts) + 1, bool)
-        new[1:-1] = (word[1:] != word[:-1]) | (group[1:] != group[:-1])
-        shared = ~(new[:-1] & new[1:])
-        starts, group = starts[shared], np.cumsum(new[:-1])[shared]
-    return starts
-
-
-def _compare(min_bytes: int):
-    def run(table: pa.Table) -> pa.Table:
-        data, offsets = flat_bytes(table["text"].combine_chunks())
-        strings = np.diff(offsets) - min_bytes + 1
-        row = np.repeat(np.arange(len(strings)), strings)
-        inner = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        found = np.sort(repeated_suffixes(data, offsets[row] + inner, min_bytes))
-        row = np.searchsorted(offsets, found, "right") - 1
-        start = table["start"].to_numpy()[row] + found - offsets[row]
-        return _per_document(table["doc_id"].to_numpy()[row], start, np.ones(len(row), np.int64), None)
+            for doc, text, starts, strings in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("start"), batch.column("strings")):
+                text = memoryview(text.as_buffer())
+                for start, count in zip(starts.values.to_pylist(), strings.values.to_pylist()):
+                    pieces.append((doc, start, bytes(text[start : start + count - 1 + min_bytes])))
+                    held += len(pieces[-1][2])
+                    if held >= _DEALT:
+                        yield hashed(pieces)
+                        pieces, held = [], 0
+        if pieces:
+            yield hashed(pieces)
 
     return run
 
 
-def _strings(min_bytes: int):
-    """Every string of the phrases, as a hash with its place."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text", _SLICE)):
-            data, offsets = flat_bytes(batch.column("text"))
-            strings = np.diff(offsets) - min_bytes + 1
-            row = np.repeat(np.arange(len(strings)), strings)
-            inner = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-            hashes = window_hashes(data, min_bytes)[1][offsets[row] + inner].view(np.int64)
-            columns = [hashes, batch.column("doc_id").to_numpy()[row], (batch.column("start").to_numpy()[row] + inner).astype(np.int32)]
-            yield pa.record_batch([pa.array(x) for x in columns], names=["string", "doc_id", "start"])
-
-    return run
+def _settle(table: pa.Table) -> pa.Table:
+    """Phrases that occur again, and those to be ``asked`` for their strings: one of each
+    phrase that shares its trigger with a different one where that can matter."""
+    trigger, phrase, doc, start, strings, again = (
+        table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trigger", "phrase", "doc", "start", "strings", "again")
+    )
+    order, first, size = _kinds(trigger, phrase)
+    repeated = (size > 1) | np.logical_or.reduceat(again[order], first) if len(order) else np.zeros(0, bool)
+    whole = order[np.repeat(repeated, size)]
+    one = order[first]
+    group = np.cumsum(np.append(True, np.diff(trigger[one]) != 0)[: len(one)]) - 1
+    mixed = (np.bincount(group) > 1) & (np.bincount(group, ~repeated) > 0)
+    asked = one[mixed[group]]
+    return pa.concat_tables([_per_document(doc[x], start[x], strings[x], x is asked) for x in (whole, asked)])
 
 
 def _merged(min_bytes: int):
@@ -280,49 +234,37 @@ def _merged(min_bytes: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """``doc_id`` (each row's own, from 0) and ``spans`` (sorted ranges of UTF-8 bytes, end exclusive) of
-    each document that holds a string of ``min_bytes`` bytes which also starts
-    anywhere else, in another document or the same one.
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """``doc_id`` (each row's own, from 0) and ``spans`` (sorted ranges of UTF-8 bytes,
+    end exclusive) of each document that holds a string of ``min_bytes`` bytes which also
+    starts anywhere else, in another document or the same one.
 
-    Null and shorter texts have none.
-    ``dictionary_bytes`` is the text whose suffixes one task sorts; it changes how
-    the work is dealt out, not the result.
+    Null and shorter texts have none.  ``task_bytes`` is the text whose phrases one task
+    settles; it changes how the work is dealt out, not the result.
     """
     if min_bytes < 24:
         raise ValueError("min_bytes must be 24 at least")
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+
+    def settle(dealt: DataFrame, parts: int, name: str) -> DataFrame:
+        return save(dealt.repartition(parts, "part").groupBy("part").applyInArrow(_settle, _FOUND), folder, name)
+
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // PARSE_BYTES) + 15
-    phrases = save(texts.mapInArrow(_parse_batches(parts, min_bytes), _PHRASES), folder, "parse")
-    local = phrases.filter("part < 0").select(F.explode(F.arrays_zip("doc", "start", "strings")).alias("x"))
-    local = local.groupBy(F.col("x.doc").alias("doc_id")).agg(
-        F.collect_list("x.start").alias("start"), F.collect_list("x.strings").alias("strings")
-    )
-    settled = save(phrases.filter("part >= 0").repartition(parts, "part").groupBy("part").applyInArrow(_settle(min_bytes, dictionary_bytes), _FOUND), folder, "settled")
-    asked = settled.filter("trigger is not null")
-    gathered = [F.flatten(F.collect_list(c)).alias(c) for c in ("start", "strings", "trigger")]
-
-    def texts_of(phrases: DataFrame) -> DataFrame:
-        wanted = phrases.groupBy("doc_id").agg(*gathered)
-        return texts.join(wanted, "doc_id").mapInArrow(_dictionary(min_bytes), "trigger long, doc_id long, start int, text binary")
-
-    size = F.sum(F.aggregate("strings", F.lit(0), lambda a, x: a + x + min_bytes))
-    size, crowded = asked.agg(size, F.max("crowded")).first()
-    share = F.pmod("trigger", F.lit(-(-(size or 0) // dictionary_bytes) + 15)).alias("share")
-    compared = texts_of(asked.filter("not crowded")).groupBy(share).applyInArrow(_compare(min_bytes), _FOUND)
-    found = settled.filter("trigger is null").unionByName(compared).select("doc_id", "start", "strings").unionByName(local)
-    if crowded:
-        strings = save(texts_of(asked.filter("crowded")).mapInArrow(_strings(min_bytes), "string long, doc_id long, start int"), folder, "strings")
-        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        starts = strings.join(repeated, "string", "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("start"))
-        found = found.unionByName(starts.withColumn("strings", F.transform("start", lambda _: F.lit(1))))
-    ranges = found.groupBy("doc_id").agg(*gathered[:2])
+    parts = -(-total // task_bytes) + 15
+    phrases = settle(texts.mapInArrow(_phrases(parts, min_bytes), _PHRASES), parts, "phrases")
+    gathered = [F.flatten(F.collect_list(c)).alias(c) for c in ("start", "strings")]
+    asked = phrases.filter("asked")
+    count = asked.agg(F.sum(F.aggregate("strings", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    parts = -(-count * _STRING_BYTES // task_bytes) + 15
+    dictionary = texts.join(asked.groupBy("doc_id").agg(*gathered), "doc_id")
+    strings = settle(dictionary.mapInArrow(_strings(parts, min_bytes), _PHRASES), parts, "strings")
+    found = phrases.filter("not asked").unionByName(strings)
+    ranges = found.groupBy("doc_id").agg(*gathered)
     return save(ranges.mapInArrow(_merged(min_bytes), "doc_id long, spans array<struct<start:int,end:int>>"), folder, "spans")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """``docs`` with ``spans`` (see :func:`repeated_spans`; empty if there are
     none) and ``kept``, the text's UTF-8 bytes outside them.  The cut is made on
     bytes, so it can fall inside a character; a null text has empty ``kept``.
@@ -331,7 +273,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, dictionary_bytes
     # Saved once, so that each row keeps the number it is known by.
     numbered = docs.drop("spans", "kept").withColumn("_row", F.monotonically_increasing_id())
     docs = save(numbered, work_folder(docs.sparkSession, "repeats"), "documents")
-    spans = repeated_spans(docs.select(F.col("_row").alias("doc_id"), "text"), min_bytes, dictionary_bytes)
+    spans = repeated_spans(docs.select(F.col("_row").alias("doc_id"), "text"), min_bytes, task_bytes)
     spans = spans.withColumnRenamed("doc_id", "_of")
     joined = docs.join(spans, F.col("_row") == F.col("_of"), "left").drop("_row", "_of")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -187,8 +187,7 @@ def test_repeats_match_brute_force(spark, docs, empty):
                 if seen[text[i : i + size]] > 1:
                     cut[i : i + size] = b"\1" * size
             expected[doc, bytes(b for b, c in zip(text, cut) if not c)] += 1
-        # With 500 bytes a task, most phrases that share a trigger are too many to sort.
-        for task_bytes in (repeats.DICTIONARY_BYTES, 500):
+        for task_bytes in (repeats.TASK_BYTES, 500):
             found = repeats.remove_repeats(docs, size, task_bytes).collect()
             assert Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
     assert repeats.remove_repeats(empty).count() == 0
