@@ -133,11 +133,12 @@ def _per_document(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, asked
     )
 
 
-def _deal(trigger: np.ndarray, phrase: np.ndarray, doc: np.ndarray, start: np.ndarray, strings: np.ndarray, parts: int) -> pa.RecordBatch:
+def _deal(parts: int, trigger: np.ndarray, doc: np.ndarray, start: np.ndarray, phrase: np.ndarray | None = None, strings: np.ndarray | None = None) -> pa.RecordBatch:
     """Phrases by the partition that settles their trigger.  Of phrases that are equal
     here one goes there, with the word that it occurs again.  That is all there is to know
-    about the others, so any partition can take them."""
-    order, first, size = _kinds(trigger, phrase)
+    about the others, so any partition can take them.  Single strings are known by their
+    ``trigger`` alone; ``phrase`` and ``strings`` stay empty."""
+    order, first, size = _kinds(trigger, trigger if phrase is None else phrase)
     again = np.repeat(size > 1, size)
     part = trigger[order] % parts
     copy = np.ones(len(order), bool)
@@ -146,7 +147,8 @@ def _deal(trigger: np.ndarray, phrase: np.ndarray, doc: np.ndarray, start: np.nd
     by_part = np.argsort(part, kind="stable")
     rows, part = order[by_part], part[by_part]
     ends = np.append(np.flatnonzero(np.diff(part)) + 1, len(part))[: len(part) and None]
-    columns = [_lists(ends, x[rows], t) for x, t in ((trigger, pa.int64()), (phrase, pa.int64()), (doc, pa.int64()), (start, pa.int32()), (strings, pa.int32()))]
+    kinds = (trigger, pa.int64()), (phrase, pa.int64()), (doc, pa.int64()), (start, pa.int32()), (strings, pa.int32())
+    columns = [_lists(ends * 0, [], t) if x is None else _lists(ends, x[rows], t) for x, t in kinds]
     return pa.record_batch(
         [pa.array(part[ends - 1], pa.int32()), *columns, _lists(ends, again[by_part], pa.bool_())],
         names=["part", "trigger", "phrase", "doc", "start", "strings", "again"],
@@ -165,7 +167,7 @@ def _phrases(parts: int, min_bytes: int):
                 found[-1]["row"] = ids[base + found[-1]["row"]]
                 base += piece.num_rows
             if found:
-                yield _deal(*(np.concatenate([x[k] for x in found]) for k in ("trigger", "phrase", "row", "start", "strings")), parts)
+                yield _deal(parts, *(np.concatenate([x[k] for x in found]) for k in ("trigger", "row", "start", "phrase", "strings")))
 
     return run
 
@@ -181,7 +183,7 @@ def _strings(parts: int, min_bytes: int):
         inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         string = window_hashes(data, min_bytes)[1][(np.cumsum(size) - size)[row] + inner].view(np.int64)
         doc, start = (np.array([piece[k] for piece in pieces], np.int64)[row] for k in (0, 1))
-        return _deal(string, string, doc, start + inner, np.ones(len(row), np.int64), parts)
+        return _deal(parts, string, doc, start + inner)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, held = [], 0
@@ -206,6 +208,8 @@ def _settle(table: pa.Table) -> pa.Table:
     trigger, phrase, doc, start, strings, again = (
         table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trigger", "phrase", "doc", "start", "strings", "again")
     )
+    if not len(phrase):
+        phrase, strings = trigger, np.ones(len(trigger), np.int64)
     order, first, size = _kinds(trigger, phrase)
     repeated = (size > 1) | np.logical_or.reduceat(again[order], first) if len(order) else np.zeros(0, bool)
     whole = order[np.repeat(repeated, size)]
@@ -248,7 +252,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, task_bytes: int
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
 
     def settle(dealt: DataFrame, parts: int, name: str) -> DataFrame:
-        return save(dealt.repartition(parts, "part").groupBy("part").applyInArrow(_settle, _FOUND), folder, name)
+        return save(dealt.repartitionById(parts, F.col("part")).groupBy("part").applyInArrow(_settle, _FOUND), folder, name)
 
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // task_bytes) + 15

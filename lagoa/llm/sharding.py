@@ -30,19 +30,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     docs = docs.drop("shard", "slot")
     size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     rows, buckets = size[0], (size[1] or 0) // bucket_bytes + 12
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket")
-    # One row for each bucket, that is for each bucket_bytes of text: small enough to send to every task.
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket")
     counts = docs.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     record = F.struct("doc_id", *(c for c in docs.columns if c != "doc_id"))
     shuffled = (
         docs.select(bucket, record.alias("record"))
-        .repartition(buckets, "bucket")
+        # A task for each bucket, so its random numbers don't depend on other buckets.
+        .repartitionById(buckets, F.col("bucket"))
         .groupBy("bucket")
         .agg(F.shuffle(F.sort_array(F.collect_list("record")), seed).alias("records"))
     )
-    placed = shuffled.join(F.broadcast(first), "bucket").select("first", F.posexplode("records").alias("at", "record"))
+    placed = shuffled.join(first, "bucket").select("first", F.posexplode("records").alias("at", "record"))
     # Whole-number division: shard s begins at place ceil(s * rows / shards).
     place, shard = "(first + at)", f"(first + at) * {shards} div {max(rows, 1)}"
     sharded = placed.select(

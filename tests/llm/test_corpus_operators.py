@@ -173,6 +173,23 @@ def test_shards_hold_every_row_once(docs, empty):
     assert sharding.shuffle_into_shards(empty).count() == 0
 
 
+def test_shards_are_in_an_order_that_the_seed_decides(spark):
+    """Rows without id too are spread over buckets."""
+    table = spark.createDataFrame([(None if i % 3 else i, f"{i:04}") for i in range(2000)], "doc_id long, text string")
+
+    def order(rows, seed):
+        out = sharding.shuffle_into_shards(rows, shards=2, seed=seed, bucket_bytes=500)
+        return [r.text for r in sorted(out.collect(), key=lambda r: (r.shard, r.slot))]
+
+    first, again, other = order(table, 1), order(table.repartition(7), 1), order(table, 2)
+    assert first == again and sorted(first) == sorted(other)
+    for shuffled in (first, other):
+        # About half of all neighbours are in order, and few are next to each other in the input.
+        rising = sum(a < b for a, b in zip(shuffled, shuffled[1:]))
+        assert 850 < rising < 1150 and sum(int(b) - int(a) == 1 for a, b in zip(shuffled, shuffled[1:])) < 20
+    assert sum(a == b for a, b in zip(first, other)) < 20
+
+
 def test_repeats_match_brute_force(spark, docs, empty):
     # Ids may be negative, missing or repeated with another text.
     ids = F.when(F.col("doc_id") == 4, None).when(F.col("doc_id") == 7, 6).otherwise(2 - F.col("doc_id"))
