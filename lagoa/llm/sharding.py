@@ -35,14 +35,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     record = F.struct("doc_id", *(c for c in docs.columns if c != "doc_id"))
+    # Where a bucket begins travels with its records, so neither has to be joined to the other.
     shuffled = (
         docs.select(bucket, record.alias("record"))
+        .unionByName(first, allowMissingColumns=True)
         # A task for each bucket, so its random numbers don't depend on other buckets.
         .repartitionById(buckets, F.col("bucket"))
         .groupBy("bucket")
-        .agg(F.shuffle(F.sort_array(F.collect_list("record")), seed).alias("records"))
+        .agg(F.max("first").alias("first"), F.shuffle(F.sort_array(F.collect_list("record")), seed).alias("records"))
     )
-    placed = shuffled.join(first, "bucket").select("first", F.posexplode("records").alias("at", "record"))
+    placed = shuffled.select("first", F.posexplode("records").alias("at", "record"))
     # Whole-number division: shard s begins at place ceil(s * rows / shards).
     place, shard = "(first + at)", f"(first + at) * {shards} div {max(rows, 1)}"
     sharded = placed.select(
