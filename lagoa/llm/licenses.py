@@ -200,13 +200,13 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str | None, str]] | None
     above = above.select("folder", "depth", F.array_join(F.slice(steps, F.lit(1), F.col("depth")), "/").alias("above"))
     nearest = above.join(licensed, "above").groupBy("folder").agg(F.max(F.struct("depth", "above", "folder_license")).alias("near"))
     listed = files.drop("text").withColumn("_folder", folder)
-    joined = listed.join(own.withColumnRenamed("path", "_path"), F.col("path") == F.col("_path"), "left").join(
-        nearest, F.col("_folder") == F.col("folder"), "left"
-    )
+    own = own.withColumnsRenamed({"path": "_path", "own_license": "_own"})
+    nearest = nearest.withColumnsRenamed({"folder": "_of", "near": "_near"})
+    joined = listed.join(own, F.col("path") == F.col("_path"), "left").join(nearest, F.col("_folder") == F.col("_of"), "left")
     itself = F.col("_path").isNotNull()
     return joined.select(
         *[listed[c] for c in files.columns if c != "text"],
-        F.when(itself, F.col("own_license")).otherwise(F.col("near.folder_license")).alias("license"),
+        F.when(itself, F.col("_own")).otherwise(F.col("_near.folder_license")).alias("license"),
         "cosine",
-        F.when(itself, F.col("path")).otherwise(F.col("near.above")).alias("license_from"),
+        F.when(itself, F.col("path")).otherwise(F.col("_near.above")).alias("license_from"),
     )

@@ -4,13 +4,16 @@ All texts are made up for the tests."""
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lagoa.llm import chat, decontaminate, language, licenses, packing, repeats, search, sharding, simhash, token_counts
@@ -125,6 +128,38 @@ def test_token_counts_use_the_cache(spark, docs, empty, scratch_dir):
     assert token_counts.count_tokens(empty, BYTE_LEVEL, cache).count() == 0
 
 
+def test_counts_of_a_sentencepiece_model(docs, scratch_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encode = SentencePieceProcessor(model_file=path).encode
+    found = token_counts.count_tokens(docs, path, os.path.join(scratch_dir, "cache")).collect()
+    assert Counter(map(tuple, found)) == Counter((r.doc_id, len((r.text or "").encode()), len(encode(r.text or ""))) for r in docs.collect())
+
+
+def plain_fingerprint(text: str | None) -> int:
+    words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
+
+
+def test_near_duplicate_groups_match_a_plain_search(spark, docs):
+    r = random.Random(12)
+    texts = odd_texts() + ["É A  B", "é a b", "a b"]
+    for i in range(60):
+        words = prose(50 + i, r.randint(100, 300)).split()
+        texts += [" ".join(words), " ".join(words[: r.randint(60, 99)] + [r.choice("XY")] + words[100:]), " ".join(words[:-1])]
+    bits = [plain_fingerprint(t) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (bits[a] ^ bits[b]).bit_count() <= 2 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = simhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.bits % (1 << 64), r.component_id) for r in found} == {i: (b, g) for i, (b, g) in enumerate(zip(bits, group))}
+    assert len(set(group)) < len(set(bits))
+
+
 def test_trie_finds_every_close_pair():
     r = np.random.default_rng(5)
     base = r.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -306,7 +341,8 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
         ("a/b/own.py", "# This work is licensed under the GNU General Public License, version 3."),
     ]
     table = spark.createDataFrame(files, "path string, text string")
-    found = {r.path: (r.license, r.license_from) for r in licenses.scan_licenses(table).collect()}
+    clashing = table.select("*", *(F.lit(1).alias(c) for c in ("folder", "near", "own_license", "cosine")))
+    found = {r.path: (r.license, r.license_from) for r in licenses.scan_licenses(clashing).collect()}
     assert found == {
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/LICENSE.txt": ("Apache-2.0", "a/b/LICENSE.txt"), "a/b/c/one.py": ("Apache-2.0", "a/b"),
         "a/two.py": ("MIT", "a"), "d/three.py": (None, None), None: (None, None), "a/b/own.py": ("GPL-3.0-only", "a/b/own.py"),
