@@ -34,8 +34,8 @@ END_OF_TEXT = 2
 #: Nodes that the search for one filling visits before it takes the best so far.
 SEARCH_NODES = 20_000
 #: Partial plans that the search for a better plan visits, and steps it takes to list a piece's fillings.
-PLAN_NODES = 3_000
-BRANCH_NODES = 2_000
+PLAN_NODES = 1_000
+BRANCH_NODES = 300
 #: Words whose tokens a worker remembers.
 CACHED_WORDS = 300_000
 #: Text whose pieces are passed on at once.
