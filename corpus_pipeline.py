@@ -7,7 +7,7 @@ more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagoa.llm.decontaminate import find_benchmark_items
@@ -30,12 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group, whatever its id."""
-    # Saved once, so that each row keeps the number it is known by.
-    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()), work_folder(spark, "near-duplicates"), "documents")
+    """One document of each group, whatever its id, and one of equal rows."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    # Different documents with one hash are no copies: rather one too many stays.
+    same = Window.partitionBy("_row", "doc_id", F.md5("text")).orderBy("_row")
+    kept = rows.join(first, "_row", "left_semi").withColumn("_copy", F.row_number().over(same))
+    return kept.filter("_copy = 1").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
