@@ -30,7 +30,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagoa.functions.dates import SAO_PAULO, local_date
@@ -43,7 +43,7 @@ from lagoa.operators.joins import join_left_using, join_semi
 from lagoa.operators.windows import change_runs, highest_so_far_chunked, percent_change, previous_value_chunked, top_k_per_group
 from lagoa.sources.documents import profile_rows
 from lagoa.storage import save, work_folder
-from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, read_table
+from lagoa.sources.tables import overwrite_merge_schema, overwrite_replace_schema, read_table, write_partitions
 
 LISTING = "listagem_acoes"
 BARS = "cotacoes"
@@ -391,37 +391,52 @@ def filter_watchlist(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- merge
 
 
+#: Parts that the sector history table consists of; a symbol always lies in the same one.
+_HISTORY_PARTS = 32
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("parte", F.pmod(F.xxhash64("Ticker"), F.lit(_HISTORY_PARTS)).cast("int"))
+
+
+def _same_parts(rows: DataFrame) -> Column:
+    """Whether a row's part is one of those that ``rows`` lie in; files of others are skipped."""
+    return F.col("parte").isin([r.parte for r in rows.select("parte").distinct().collect()])
+
+
 def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFrame) -> DataFrame:
-    """Merge new profile fetches into the sector history table and return it.
+    """Merge new profile fetches into the sector history table and return the history.
 
     Versions alone can't tell where a fetch that arrives late splits them, so the
     fetches are kept beside the history, in ``<table>_consultas``.  The symbols that
     the new fetches mention get their versions from all their fetches; other
     symbols' rows stay as they are.  A fetch merged before changes nothing.
+
+    Both tables are partitioned by a hash of the symbol, and only partitions with new
+    fetches are read and rewritten.
     """
     folder, fetched = work_folder(spark, "sector-history"), f"{table}_consultas"
     seen, history = (spark.table(name) if spark.catalog.tableExists(name) else None for name in (fetched, table))
-    columns = ["Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id"]
-    new = profile_entries(new_profiles).select(*columns)
+    columns = ["Ticker", "sectorDisp", "industryDisp", "fetched_at", "fetch_id", "parte"]
+    new = save(_in_parts(profile_entries(new_profiles)).select(*columns), folder, "delivered")
     if seen is not None:
-        new = new.join(seen, ["Ticker", "fetch_id"], "left_anti").select(*columns)
-    new = save(new, folder, "new")
-    touched = new.select("Ticker").distinct()
+        new = save(new.join(seen.filter(_same_parts(new)), ["Ticker", "fetch_id"], "left_anti").select(*columns), folder, "new")
+    here, touched = _same_parts(new), new.select("Ticker").distinct()
     entries = new
     if seen is not None:
-        entries = new.unionByName(seen if history is None else join_semi(seen, touched, "Ticker", "Ticker"))
-    versions = sector_versions(entries)
+        entries = new.unionByName(seen if history is None else join_semi(seen.filter(here), touched, "Ticker", "Ticker"))
+    versions = _in_parts(sector_versions(entries))
     if history is not None:
-        versions = versions.unionByName(history.join(touched, "Ticker", "left_anti"))
-    # The table is an input too, so its next state is complete before it is replaced.
+        versions = versions.unionByName(history.filter(here).join(touched, "Ticker", "left_anti"))
+    # The table is an input too, so its new partitions are complete before they replace the old ones.
     versions = save(versions, folder, "versions")
-    overwrite_replace_schema(versions, table)
+    write_partitions(versions.repartition("parte"), table, "parte")
     # Fetches count as merged only now: a merge that stops before this is done again in full.
     if seen is not None:
-        new.write.insertInto(fetched)
+        new.repartition("parte").write.insertInto(fetched)
     else:
-        overwrite_replace_schema(new, fetched)
-    return spark.table(table)
+        overwrite_replace_schema(new.repartition("parte"), fetched, partition_by=["parte"])
+    return spark.table(table).drop("parte")
 
 
 def write_quotes_table(history_with_delivery: DataFrame, table: str) -> DataFrame:

@@ -113,8 +113,9 @@ def test_late_events_join_visits_and_repeated_batches_count_once(spark):
     assert found == {(1, 0, 50, 3, 2, 5.0), (1, 4320, 0, 1, 0, 0.0), (2, -10, 10, 2, 0, 0.0)}
 
 
-def test_an_interrupted_history_merge_is_made_up_for(spark, monkeypatch):
-    """The profiles are made up."""
+@pytest.mark.parametrize("writes", [0, 1])
+def test_an_interrupted_history_merge_is_made_up_for(spark, monkeypatch, writes):
+    """The merge stops before or after the history is written.  The profiles are made up."""
     table = "t_history_stop"
     for name in (table, f"{table}_consultas"):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -122,8 +123,12 @@ def test_an_interrupted_history_merge_is_made_up_for(spark, monkeypatch):
     first, second = (spark.createDataFrame(part, "fetch_id long, fetched_at timestamp, payload string") for part in (rows[::2], rows[1::2]))
     market.merge_sector_history(spark, table, first)
 
-    def stop(*_, **__):
-        raise KeyboardInterrupt
+    insert, done = DataFrameWriter.insertInto, []
+
+    def stop(*args, **options):
+        if len(done) == writes:
+            raise KeyboardInterrupt
+        done.append(insert(*args, **options))
 
     with monkeypatch.context() as broken:
         broken.setattr(DataFrameWriter, "insertInto", stop)
@@ -133,6 +138,24 @@ def test_an_interrupted_history_merge_is_made_up_for(spark, monkeypatch):
     assert Counter(map(str, merged)) == Counter(map(str, market.ticker_sector_history(first.unionByName(second)).collect()))
 
 
+def test_a_history_merge_leaves_other_symbols_files_alone(spark):
+    """The profiles are made up."""
+    table = "t_history_parts"
+    for name in (table, f"{table}_consultas"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def fetch(number, *symbols):
+        payload = ", ".join(f'"{s}": {{"sectorDisp": "s{number}"}}' for s in symbols)
+        return spark.createDataFrame([(number, START + dt.timedelta(days=number), f"{{{payload}}}")], "fetch_id long, fetched_at timestamp, payload string")
+
+    symbols = [f"S{i}" for i in range(100)]
+    market.merge_sector_history(spark, table, fetch(1, *symbols))
+    before = set(spark.table(table).inputFiles())
+    merged = market.merge_sector_history(spark, table, fetch(2, "S7"))
+    assert len(before) > 20 and len(before - set(spark.table(table).inputFiles())) == 1
+    assert {(r.Ticker, r.sectorDisp, r.atual) for r in merged.collect()} == {(s, "s1", s != "S7") for s in symbols} | {("S7", "s2", True)}
+
+
 def test_sql_join_equals_the_dataframe_join(spark):
     for scale in ("sf0.001", "odd"):
         by_sql, by_frame = (job(spark, data_dir(scale)) for job in (catalog.join_inner_sql_job, catalog.product_category_join_job))
