@@ -28,6 +28,9 @@ EVENT_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string
 VISIT = ["user_id", "inicio", "fim", "eventos", "compras", "valor_compras"]
 GAP = dt.timedelta(minutes=30)
 _BATCH = "lote"
+_LOG_SCHEMA = (
+    "user_id long, inicio timestamp_ntz, fim timestamp_ntz, eventos long, compras long, valor_compras double, substituida boolean, lote long"
+)
 
 
 def _joined(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,20 +69,24 @@ def current_visits(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id", "inicio").agg(state).select("user_id", "inicio", "_s.*").filter("not substituida").select(*VISIT)
 
 
+def create_log(spark: SparkSession, table: str) -> None:
+    """Create the log ``table`` without visits, unless it is there already."""
+    if not spark.catalog.tableExists(table):
+        write_partitions(spark.createDataFrame([], _LOG_SCHEMA), table, _BATCH)
+
+
 def merge_events(spark: SparkSession, table: str, events: DataFrame, batch_id: int) -> None:
     """Add a batch of new events to the log ``table``."""
+    create_log(spark, table)
     folder = work_folder(spark, "visits")
     new = save(visits(events), folder, "new")
     first, last = new.agg(F.min("inicio"), F.max("fim")).first()
     if first is None:
         return
-    stored = new.limit(0)
-    if spark.catalog.tableExists(table):
-        # Only visits near the batch's time can change; files of other times are skipped.
-        earliest, latest = (F.lit(str(t)).cast("timestamp_ntz") for t in (first - GAP, last + GAP))
-        near = spark.table(table).filter(F.col(_BATCH) < batch_id).filter((F.col("fim") >= earliest) & (F.col("inicio") <= latest))
-        stored = current_visits(near.join(new.select("user_id").distinct(), "user_id", "left_semi"))
-    stored = save(stored, folder, "stored")
+    # Only visits near the batch's time can change; files of other times are skipped.
+    earliest, latest = (F.lit(str(t)).cast("timestamp_ntz") for t in (first - GAP, last + GAP))
+    near = spark.table(table).filter(F.col(_BATCH) < batch_id).filter((F.col("fim") >= earliest) & (F.col("inicio") <= latest))
+    stored = save(current_visits(near.join(new.select("user_id").distinct(), "user_id", "left_semi")), folder, "stored")
     merged = save(_joined(stored.unionByName(new), ["user_id"]).select(*VISIT), folder, "merged")
     changed = merged.join(stored, ["user_id", "inicio", "fim", "eventos"], "left_anti").select(*VISIT, F.lit(False).alias("substituida"))
     replaced = stored.join(merged, ["user_id", "inicio"], "left_anti").select(*VISIT, F.lit(True).alias("substituida"))
@@ -90,7 +97,9 @@ def start_visits_stream(
     spark: SparkSession, landing_dir: str, table: str, checkpoint: str, max_files_per_batch: int = 100, available_now: bool = True
 ) -> StreamingQuery:
     """Start adding landed event files to the log ``table``, which belongs to this
-    ``checkpoint``.  With ``available_now`` the stream stops once all files are in."""
+    ``checkpoint``.  With ``available_now`` the stream stops once all files are in.
+    The table is there from the start, also while no event has arrived."""
+    create_log(spark, table)
     events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -113,6 +113,14 @@ def test_late_events_join_visits_and_repeated_batches_count_once(spark):
     assert found == {(1, 0, 50, 3, 2, 5.0), (1, 4320, 0, 1, 0, 0.0), (2, -10, 10, 2, 0, 0.0)}
 
 
+def test_a_stream_without_events_has_no_visits(spark, tmp_path):
+    spark.sql("DROP TABLE IF EXISTS t_no_visits")
+    spark.createDataFrame([], sessions.EVENT_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    sessions.start_visits_stream(spark, f"{tmp_path}/landing", "t_no_visits", f"{tmp_path}/checkpoint").awaitTermination()
+    visits = sessions.current_visits(spark.table("t_no_visits"))
+    assert visits.columns == sessions.VISIT and visits.isEmpty()
+
+
 @pytest.mark.parametrize("writes", [0, 1])
 def test_an_interrupted_history_merge_is_made_up_for(spark, monkeypatch, writes):
     """The merge stops before or after the history is written.  The profiles are made up."""
