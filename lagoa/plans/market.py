@@ -392,7 +392,7 @@ def filter_watchlist(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
 
 #: Parts that the sector history table consists of; a symbol always lies in the same one.
-_HISTORY_PARTS = 32
+_HISTORY_PARTS = 8
 
 
 def _in_parts(rows: DataFrame) -> DataFrame:
@@ -421,6 +421,8 @@ def merge_sector_history(spark: SparkSession, table: str, new_profiles: DataFram
     new = save(_in_parts(profile_entries(new_profiles)).select(*columns), folder, "delivered")
     if seen is not None:
         new = save(new.join(seen.filter(_same_parts(new)), ["Ticker", "fetch_id"], "left_anti").select(*columns), folder, "new")
+    if history is not None and new.isEmpty():
+        return history.drop("parte")
     here, touched = _same_parts(new), new.select("Ticker").distinct()
     entries = new
     if seen is not None:

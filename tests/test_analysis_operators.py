@@ -160,7 +160,7 @@ def test_a_history_merge_leaves_other_symbols_files_alone(spark):
     market.merge_sector_history(spark, table, fetch(1, *symbols))
     before = set(spark.table(table).inputFiles())
     merged = market.merge_sector_history(spark, table, fetch(2, "S7"))
-    assert len(before) > 20 and len(before - set(spark.table(table).inputFiles())) == 1
+    assert len(before) > 1 and len(before - set(spark.table(table).inputFiles())) == 1
     assert {(r.Ticker, r.sectorDisp, r.atual) for r in merged.collect()} == {(s, "s1", s != "S7") for s in symbols} | {("S7", "s2", True)}
 
 
