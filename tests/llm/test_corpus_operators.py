@@ -322,6 +322,12 @@ def test_search_is_exact(spark, spread):
     assert search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_sends_no_blocks_through_the_driver(spark, capsys):
+    table = spark.range(8000).selectExpr("id", "array(id % 7, id % 11) as v").repartition(8)
+    search.nearest_vectors(table.filter("id % 50 = 0"), table).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     rows = [(i, prose(i, 40, "abcdefgh" if i % 2 else "mnopqrst"), "ab" if i % 2 else "mn") for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
