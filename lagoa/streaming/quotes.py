@@ -40,10 +40,13 @@ def start_quotes_stream(
     profiles: DataFrame,
     checkpoint: str,
     zone: str = SAO_PAULO,
-    max_files_per_batch: int = 1,
+    max_files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start merging landed bar files (oldest first) into ``table``."""
+    """Start merging landed bar files (oldest first) into ``table``.
+
+    A merge rewrites whole months, so a batch takes many files: a delivery that was
+    written by several tasks is merged at once."""
     bars = (
         spark.readStream.schema(BAR_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_batch)

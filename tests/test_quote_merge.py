@@ -4,7 +4,7 @@ The bars are made up for the tests."""
 import datetime as dt
 
 from lagoa.plans import market
-from lagoa.streaming.quotes import BAR_SCHEMA, quotes_table
+from lagoa.streaming.quotes import BAR_SCHEMA, quotes_table, start_quotes_stream
 
 
 def bar(symbol: str, day: dt.date, close: float, landed: int):
@@ -36,3 +36,14 @@ def test_merged_deliveries_equal_one_load(spark):
         assert market.merge_quotes(spark, table, spark.createDataFrame(delivery, BAR_SCHEMA), profiles) == 0
     # February's and April's rows of both symbols are rewritten for the correction, January's are not.
     assert written[:2] == [12, 8] and written[3] == 0
+
+
+def test_a_delivery_in_several_files_is_merged_at_once(spark, tmp_path):
+    spark.sql("DROP TABLE IF EXISTS cotacoes_em_arquivos")
+    profiles = spark.createDataFrame([], "fetch_id long, fetched_at timestamp, payload string")
+    bars = spark.createDataFrame(DELIVERIES[0], BAR_SCHEMA)
+    bars.repartition(4).write.parquet(f"{tmp_path}/landing")
+    stream = start_quotes_stream(spark, f"{tmp_path}/landing", "cotacoes_em_arquivos", profiles, f"{tmp_path}/checkpoint")
+    stream.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in stream.recentProgress) == 1
+    assert quotes_table(spark, "cotacoes_em_arquivos").count() == len(DELIVERIES[0])
