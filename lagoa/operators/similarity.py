@@ -21,9 +21,10 @@ def shared_words(size: int, other: int, least: Fraction) -> int:
     return ceil(least / (1 + least) * (size + other))
 
 
-def set_keys(words: list[str], least: Fraction) -> set[int]:
-    """Keys of a set whose ``words`` stand rarest first: two sets that are similar
-    enough have a key in common.
+def set_keys(words: list[str], least: Fraction) -> set[tuple[int, int]]:
+    """Keys of a set whose ``words`` stand rarest first, each with the size of the partners
+    that it is for: two sets that are similar enough have a key in common for each other's
+    size.
 
     For each size that a partner can have, it is known how many words the two must
     share.  So many words that only the most common ones are left out must then hold
@@ -33,10 +34,9 @@ def set_keys(words: list[str], least: Fraction) -> set[int]:
     for other in range(ceil(least * len(words)), floor(len(words) / least) + 1):
         shared = shared_words(len(words), other, least)
         together = min(shared, 3 if max(len(words), other) <= 12 else 2 if max(len(words), other) <= 24 else 1)
-        sizes = sorted((len(words), other))
         for chosen in combinations(words[: len(words) - shared + together], together):
-            text = "\0".join([*map(str, sizes), *sorted(chosen)])
-            keys.add(int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True))
+            text = "\0".join(sorted(chosen))
+            keys.add((int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True), other))
     return keys
 
 
@@ -47,7 +47,8 @@ def similar_sets(sets: DataFrame, least: Fraction) -> DataFrame:
     either have.  Each pair is there once; sets without words have none.
 
     Rare words lead to candidates first, so a word that most sets hold does not bring
-    them all together.
+    them all together.  Sets meet only those of the size that a key is for: what many sets
+    share with a smaller one does not bring them together either.
     """
     folder = work_folder(sets.sparkSession, "similar-sets")
     placed = sets.select("id", F.explode("words").alias("word"))
@@ -56,11 +57,14 @@ def similar_sets(sets: DataFrame, least: Fraction) -> DataFrame:
 
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([list(set_keys(words, least)) for words in batch.to_pylist()], pa.list_(pa.int64()))
+            found = [[{"key": key, "other": other} for key, other in set_keys(words, least)] for words in batch.to_pylist()]
+            yield pa.array(found, pa.list_(pa.struct({"key": pa.int64(), "other": pa.int32()})))
 
-    keyed = save(ordered.select("id", "words", F.explode(F.arrow_udf(keys, "array<long>")("words")).alias("key")), folder, "keys")
-    other = keyed.select(F.col("id").alias("b"), F.col("words").alias("_words"), F.col("key").alias("_key"))
-    met = keyed.withColumnRenamed("id", "a").join(other, (F.col("key") == F.col("_key")) & (F.col("a") < F.col("b")))
+    key = F.explode(F.arrow_udf(keys, "array<struct<key: long, other: int>>")("words")).alias("_k")
+    keyed = save(ordered.select("id", "words", F.size("words").alias("own"), key).select("id", "words", "own", "_k.*"), folder, "keys")
+    larger = keyed.filter("own >= other").select(*(F.col(c).alias(f"_{c}") for c in keyed.columns))
+    partners = (F.col("key") == F.col("_key")) & (F.col("own") == F.col("_other")) & (F.col("other") == F.col("_own"))
+    met = keyed.filter("own <= other").join(larger, partners & ((F.col("own") < F.col("other")) | (F.col("id") < F.col("_id"))))
     shared = F.size(F.array_intersect("words", "_words"))
-    pairs = met.select("a", "b", shared.alias("shared"), (F.size("words") + F.size("_words") - shared).alias("either"))
+    pairs = met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"), shared.alias("shared"), (F.size("words") + F.size("_words") - shared).alias("either"))
     return pairs.filter(F.col("shared") * least.denominator >= F.col("either") * least.numerator).dropDuplicates(["a", "b"])

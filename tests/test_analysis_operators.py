@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lagoa.operators.joins import join_as_of
 from lagoa.operators.sequences import frequent_sequences
-from lagoa.operators.similarity import similar_sets
+from lagoa.operators.similarity import set_keys, similar_sets
 from lagoa.operators.windows import overlapping_blocks
 from lagoa.plans import catalog, market
 from lagoa.streaming import sessions
@@ -169,3 +169,13 @@ def test_sql_join_equals_the_dataframe_join(spark):
         by_sql, by_frame = (job(spark, data_dir(scale)) for job in (catalog.join_inner_sql_job, catalog.product_category_join_job))
         assert by_sql.columns == by_frame.columns
         assert Counter(map(tuple, by_sql.collect())) == Counter(map(tuple, by_frame.collect()))
+
+
+def test_a_series_meets_a_shorter_name_but_not_itself():
+    least = Fraction(2, 3)
+    one, other, short = (set_keys(words, least) for words in (["h206", "dry", "shirt"], ["k118", "dry", "shirt"], ["dry", "shirt"]))
+
+    def meet(a, b, sizes):
+        return {key for key, size in a if size == sizes[1]} & {key for key, size in b if size == sizes[0]}
+
+    assert meet(one, short, (3, 2)) and not meet(one, other, (3, 3))
