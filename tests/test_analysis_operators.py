@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lagoa.operators.joins import join_as_of
 from lagoa.operators.sequences import frequent_sequences
 from lagoa.operators.similarity import set_keys, similar_sets
 from lagoa.operators.windows import overlapping_blocks
-from lagoa.plans import catalog, market
+from lagoa.plans import catalog, market, quote_analysis
 from lagoa.streaming import sessions
 from tests.helpers import data_dir
 
@@ -179,3 +180,21 @@ def test_a_series_meets_a_shorter_name_but_not_itself():
         return {key for key, size in a if size == sizes[1]} & {key for key, size in b if size == sizes[0]}
 
     assert meet(one, short, (3, 2)) and not meet(one, other, (3, 3))
+
+
+def test_best_correlations_of_large_blocks_match_a_plain_search():
+    r = np.random.default_rng(4)
+    x, y = (r.integers(-3, 4, (n, 9)).astype(float) for n in (300, 270))
+    y[5], y[200] = x[7], np.nan
+    for a, b, same in ((x, y, False), (x, x, True)):
+        value, _ = quote_analysis.correlations(a, b, 3)
+        if same:
+            np.fill_diagonal(value, np.nan)
+        found = {}
+        for turned, own, other, score, _ in quote_analysis.leading_pairs(a, b, 3, 5, same):
+            for i, j, v in zip(own, other, score):
+                found.setdefault((turned, i), []).append((j, v))
+        for turned, side in enumerate((value,) if same else (value, value.T)):
+            for i, row in enumerate(side):
+                order = [j for j in np.lexsort((np.arange(len(row)), -row)) if not np.isnan(row[j])][:5]
+                assert found.get((bool(turned), i), []) == [(j, row[j]) for j in order]
