@@ -340,10 +340,11 @@ def municipality_extract(
     spark: SparkSession, tracts: DataFrame, path: str, municipality: str = MUNICIPALITY, table: str = "setores_municipio"
 ) -> DataFrame:
     """Export one municipality's tracts as one CSV file, load the file back as
-    a table (replacing it) and return that table."""
+    a table (replacing it) and return that table.  Tasks share the file when it is read,
+    unless a field holds a line break."""
     rows = municipality_tracts(tracts, municipality)
     csv_io.csv_extract(rows, path)
-    reloaded = csv_io.read_csv_extract(spark, path, tracts.schema)
+    reloaded = csv_io.read_csv_extract(spark, path, tracts.schema, multi_line=csv_io.has_line_breaks(rows))
     overwrite_replace_schema(reloaded, table)
     return spark.table(table)
 

@@ -176,3 +176,17 @@ def test_bulk_ingest_refuses_clashing_and_empty_names(spark, scratch_dir, header
     with pytest.raises(ValueError):
         bulk_csv_ingest(spark, [path])
     assert not spark.catalog.tableExists("ruim")
+
+
+def test_tasks_share_an_export_without_line_breaks(spark, scratch_dir):
+    df = spark.range(2000).selectExpr("id", "concat(' a, \"b\" ', id) as t").repartition(3)
+    csv_io.csv_extract(df, scratch_dir)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = csv_io.read_csv_extract(spark, scratch_dir, df.schema, multi_line=csv_io.has_line_breaks(df))
+        assert back.rdd.getNumPartitions() > 2
+        assert sorted(back.collect()) == sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert csv_io.has_line_breaks(df.selectExpr("id", "if(id = 7, 'a\\nb', null) as t"))
