@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lagoa.functions.numbers import classify_threshold, demand_potential, digits_to_long, parse_decimal_comma
 from lagoa.functions.text import collapse_spaces, nfc
 from lagoa.operators import aggregates
-from lagoa.operators.dedup import one_row_per_key
+from lagoa.operators.dedup import drop_few_copies, one_row_per_key
 from lagoa.operators.filters import filter_equals, filter_not_null
 from lagoa.operators.ordering import sort_descending
 from lagoa.session import output_dir
@@ -198,7 +198,7 @@ def census_typed_load(
 
     Copies go before the measures are read, and the result is saved once for both
     tables."""
-    checked = save(census_typed(tracts.distinct()), work_folder(spark, "census"), "checked")
+    checked = save(census_typed(drop_few_copies(tracts)), work_folder(spark, "census"), "checked")
     good = checked.filter("_motivo is null").drop("_motivo", *[f"_raw_{m}" for m in MEASURES])
     bad = checked.filter(F.col("_motivo").isNotNull()).select(
         "CD_SETOR", *[F.col(f"_raw_{m}").alias(m) for m in MEASURES], F.col("_motivo").alias("motivo")

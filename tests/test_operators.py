@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lagoa.operators import aggregates, joins
-from lagoa.operators.dedup import latest_per_key, one_row_per_key
+from lagoa.operators.dedup import drop_few_copies, latest_per_key, one_row_per_key
 from lagoa.operators.graph import connected_components
 from lagoa.operators.windows import change_runs, count_below, highest_so_far_chunked, top_k_per_group
 from lagoa.plans import store
@@ -241,3 +241,12 @@ def test_highest_so_far_carries_over_chunks(spark):
     df = spark.createDataFrame([("a", i, v, i // 2) for i, v in enumerate(values)] + [("b", 0, 1, 0)], "k string, o int, v int, c int")
     rows = highest_so_far_chunked(df, "k", "o", "v", "top", "c").orderBy("k", "o").collect()
     assert [r.top for r in rows] == [3, 3, 5, 5, 5, 5, 9, 9, 1]
+
+
+def test_few_copies_are_dropped_after_rows_are_dealt_out(spark, capsys):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a")], "k int, t string")
+    out = drop_few_copies(df)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert sorted(out.collect(), key=str) == sorted(set(df.collect()), key=str)
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
