@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,16 +33,20 @@ _LOG_SCHEMA = (
 )
 
 
-def _joined(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Visits or parts of visits put together where no pause lies between them, within
-    groups of equal ``keys``."""
+def _with_start(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Visits or parts of visits with ``_comeco``, the start of the visit that each
+    belongs to when those without a pause between them are put together, within groups of
+    equal ``keys``."""
     order = Window.partitionBy(*keys).orderBy("inicio", "fim")
     last = F.max("fim").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(last.isNull() | (F.col("inicio") > last + F.lit(GAP)), 1).otherwise(0)
-    numbered = parts.withColumn("_inicia", begins).withColumn("_visita", F.sum("_inicia").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*keys, "_visita").agg(
-        F.min("inicio").alias("inicio"), F.max("fim").alias("fim"), *(F.sum(c).alias(c) for c in VISIT[3:])
-    )
+    begins = F.when(last.isNull() | (F.col("inicio") > last + F.lit(GAP)), F.col("inicio"))
+    return parts.withColumn("_inicia", begins).withColumn("_comeco", F.max("_inicia").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _put_together(parts: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """One row for each visit in parts that have its start; ``more`` are further aggregates."""
+    sums = (F.sum(c).alias(c) for c in VISIT[3:])
+    return parts.groupBy(*keys, F.col("_comeco").alias("inicio")).agg(F.max("fim").alias("fim"), *sums, *more)
 
 
 def visits(events: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def visits(events: DataFrame) -> DataFrame:
         F.when(bought, F.coalesce("value", F.lit(0.0))).otherwise(0.0).alias("valor_compras"),
         F.to_date("ts").alias("_dia"),
     )
-    return _joined(_joined(single, ["user_id", "_dia"]), ["user_id"]).select(*VISIT)
+    daily = _put_together(_with_start(single, ["user_id", "_dia"]), ["user_id", "_dia"])
+    return _put_together(_with_start(daily, ["user_id"]), ["user_id"]).select(*VISIT)
 
 
 def current_visits(log: DataFrame) -> DataFrame:
@@ -86,10 +91,14 @@ def merge_events(spark: SparkSession, table: str, events: DataFrame, batch_id: i
     # Only visits near the batch's time can change; files of other times are skipped.
     earliest, latest = (F.lit(str(t)).cast("timestamp_ntz") for t in (first - GAP, last + GAP))
     near = spark.table(table).filter(F.col(_BATCH) < batch_id).filter((F.col("fim") >= earliest) & (F.col("inicio") <= latest))
-    stored = save(current_visits(near.join(new.select("user_id").distinct(), "user_id", "left_semi")), folder, "stored")
-    merged = save(_joined(stored.unionByName(new), ["user_id"]).select(*VISIT), folder, "merged")
-    changed = merged.join(stored, ["user_id", "inicio", "fim", "eventos"], "left_anti").select(*VISIT, F.lit(False).alias("substituida"))
-    replaced = stored.join(merged, ["user_id", "inicio"], "left_anti").select(*VISIT, F.lit(True).alias("substituida"))
+    # Users and visits of a batch can be very many, so none are broadcast.
+    users = new.select("user_id").distinct().hint("merge")
+    stored = current_visits(near.join(users, "user_id", "left_semi"))
+    both = stored.withColumn("_nova", F.lit(False)).unionByName(new.withColumn("_nova", F.lit(True)))
+    parts = save(_with_start(both, ["user_id"]), folder, "parts")
+    # Stored visits lie apart, so one changes only with a new part, and is replaced if its visit now starts earlier.
+    changed = _put_together(parts, ["user_id"], F.max("_nova").alias("_nova")).filter("_nova").select(*VISIT, F.lit(False).alias("substituida"))
+    replaced = parts.filter("not _nova and inicio > _comeco").select(*VISIT, F.lit(True).alias("substituida"))
     write_partitions(changed.unionByName(replaced).withColumn(_BATCH, F.lit(batch_id).cast("long")), table, _BATCH)
 
 

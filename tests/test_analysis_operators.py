@@ -18,7 +18,7 @@ from lagoa.operators.similarity import set_keys, similar_sets
 from lagoa.operators.windows import overlapping_blocks
 from lagoa.plans import catalog, market, quote_analysis
 from lagoa.streaming import sessions
-from tests.helpers import data_dir
+from tests.helpers import data_dir, plan_text
 
 START = dt.datetime(2024, 1, 1)
 
@@ -114,6 +114,24 @@ def test_late_events_join_visits_and_repeated_batches_count_once(spark):
     assert found == {(1, 0, 50, 3, 2, 5.0), (1, 4320, 0, 1, 0, 0.0), (2, -10, 10, 2, 0, 0.0)}
 
 
+def test_merging_visits_broadcasts_none_of_them(spark, monkeypatch):
+    plans = []
+
+    def seen(write):
+        return lambda df, *where: plans.append(plan_text(df)) or write(df, *where)
+
+    monkeypatch.setattr(sessions, "save", seen(sessions.save))
+    monkeypatch.setattr(sessions, "write_partitions", seen(sessions.write_partitions))
+    spark.sql("DROP TABLE IF EXISTS t_large_visits")
+    # The second batch starts with the stored visits, and ends before them.
+    for number, minutes in enumerate([(0, 20), (0, 10)]):
+        events = [(number * 100 + user * 2 + i, START + dt.timedelta(minutes=m), user, "view", None, None) for user in range(9) for i, m in enumerate(minutes)]
+        sessions.merge_events(spark, "t_large_visits", spark.createDataFrame(events, sessions.EVENT_SCHEMA), number)
+    found = sessions.current_visits(spark.table("t_large_visits")).collect()
+    assert sorted(tuple(v[:4]) for v in found) == [(user, START, START + dt.timedelta(minutes=20), 4) for user in range(9)]
+    assert "Join" in "".join(plans) and "Broadcast" not in "".join(plans)
+
+
 def test_a_stream_without_events_has_no_visits(spark, tmp_path):
     spark.sql("DROP TABLE IF EXISTS t_no_visits")
     spark.createDataFrame([], sessions.EVENT_SCHEMA).write.parquet(f"{tmp_path}/landing")
