@@ -5,6 +5,7 @@ import datetime as dt
 
 from lagoa.plans import market
 from lagoa.streaming.quotes import BAR_SCHEMA, quotes_table, start_quotes_stream
+from tests.helpers import plan_text
 
 
 def bar(symbol: str, day: dt.date, close: float, landed: int):
@@ -38,6 +39,21 @@ def test_merged_deliveries_equal_one_load(spark):
     assert written[:2] == [12, 8] and written[3] == 0
 
 
+def test_changed_months_show_without_reading_the_table_again(spark, monkeypatch):
+    table = "cotacoes_lidas"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    profiles = spark.createDataFrame([], "fetch_id long, fetched_at timestamp, payload string")
+    compared, month_sums = [], market._month_sums
+    monkeypatch.setattr(market, "_month_sums", lambda rows: compared.append(plan_text(rows)) or month_sums(rows))
+    # A bar that comes twice, and one without a symbol.
+    later = [*DELIVERIES[1] * 2, bar(None, dt.date(2024, 2, 20), 5.0, 2)]
+    for delivery in (DELIVERIES[0], later):
+        market.merge_quotes(spark, table, spark.createDataFrame(delivery, BAR_SCHEMA), profiles)
+    whole = market.quotes_full_history(spark.createDataFrame(DELIVERIES[0] + later, BAR_SCHEMA), profiles)
+    assert sorted(quotes_table(spark, table).collect(), key=str) == sorted(whole.collect(), key=str)
+    assert compared and not any(table in plan for plan in compared)
+
+
 def test_a_delivery_in_several_files_is_merged_at_once(spark, tmp_path):
     spark.sql("DROP TABLE IF EXISTS cotacoes_em_arquivos")
     profiles = spark.createDataFrame([], "fetch_id long, fetched_at timestamp, payload string")
