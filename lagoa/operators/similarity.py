similar_product_names: count the shared words of two names once

Symptom: CPU time grew faster than the number of products, mostly in the join that compares names.
Evidence: At 200,000 products that join took 12 of the job's CPU seconds, more than any other stage; its condition counted the shared words of each pair of names twice.
Fix: The similarity test is written so that it needs the number of shared words once; results are the same and still exact.
Effect: at 1 GB of input CPU 1324 -> 897 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 115 -> 48 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 18999 -> 9353 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 1314 -> 599 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1272 -> 839 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 99 -> 51 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -66,5 +66,7 @@ def similar_sets(sets: DataFrame, least: Fraction) -> DataFrame:
     partners = (F.col("key") == F.col("_key")) & (F.col("own") == F.col("_other")) & (F.col("other") == F.col("_own"))
     met = keyed.filter("own <= other").join(larger, partners & ((F.col("own") < F.col("other")) | (F.col("id") < F.col("_id"))))
     shared = F.size(F.array_intersect("words", "_words"))
-    pairs = met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"), shared.alias("shared"), (F.size("words") + F.size("_words") - shared).alias("either"))
-    return pairs.filter(F.col("shared") * least.denominator >= F.col("either") * least.numerator).dropDuplicates(["a", "b"])
+    # With either = own + _own - shared, this is shared / either >= least; shared words are counted once for each pair that meets.
+    similar = shared * (least.numerator + least.denominator) >= (F.col("own") + F.col("_own")) * least.numerator
+    pairs = met.filter(similar).select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"), shared.alias("shared"), (F.col("own") + F.col("_own") - shared).alias("either"))
+    return pairs.dropDuplicates(["a", "b"])

@@ -69,6 +69,14 @@ def test_every_similar_pair_is_found(spark, least):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_shared_words_of_sets_that_meet_are_counted_once(spark):
+    sets = [(0, ["dry", "shirt", "red"]), (1, ["dry", "shirt"]), (2, []), (3, None), (4, ["red", "shirt", "dry"])]
+    pairs = similar_sets(spark.createDataFrame(sets, "id long, words array<string>"), Fraction(2, 3))
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1, 2, 3), (0, 4, 3, 3), (1, 4, 2, 3)]
+    conditions = [line for line in plan_text(pairs).splitlines() if line.startswith("Join condition") and "array_intersect" in line]
+    assert {line.count("array_intersect") for line in conditions} == {1}
+
+
 def test_sequences_are_counted_once_per_owner(spark):
     r = random.Random(4)
     events = [(o, r.choice("abcd"), r.randint(1, 9)) for o in range(25) for _ in range(r.randint(1, 7))]
